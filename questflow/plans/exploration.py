@@ -240,3 +240,27 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# ---- reference SQL (DuckDB) stating the same results ------------------------------------
+
+NOISE_FEATURE_SQL = """
+SELECT row_id, ('0x' || substr(md5('rnd:' || CAST(row_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296 AS rnd,
+       x1, x2, x3, x4, species
+FROM measurements
+"""
+
+SPLIT_STRATIFIED_SQL = """
+WITH r AS (
+  SELECT row_id, species,
+         row_number() OVER (PARTITION BY species
+                            ORDER BY ('0x' || substr(md5('666:' || CAST(row_id AS VARCHAR)), 1, 8))::BIGINT, row_id) AS rn,
+         count(*) OVER (PARTITION BY species) AS n
+  FROM measurements)
+SELECT row_id, species, CASE WHEN rn <= ceil(0.75 * n) THEN 'train' ELSE 'test' END AS side FROM r
+"""
+
+LABEL_CODES_SQL = """
+SELECT species, CAST(row_number() OVER (ORDER BY species) AS INTEGER) AS code, count(*) AS n_rows
+FROM measurements GROUP BY species
+"""

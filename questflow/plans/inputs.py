@@ -50,6 +50,26 @@ def clean_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.select("name", F.call_function(fn, F.col("name")).alias("clean_name"))
 
 
+# ---- reference SQL (DuckDB) stating the same results ------------------------------------
+
+PARSE_PREDICTIONS_SQL = """
+SELECT line_id, snapshot_date,
+       CASE WHEN regexp_full_match(string_split(line, chr(9))[1], '[+-]?[0-9]+')
+            THEN TRY_CAST(string_split(line, chr(9))[1] AS BIGINT) END AS user_id,
+       nullif(string_split(line, chr(9))[2], '') AS predicted_class,
+       TRY_CAST(nullif(string_split(line, chr(9))[3], '') AS DOUBLE) AS prediction_probability
+FROM prediction_lines WHERE NOT regexp_full_match(line, '\\s*')
+"""
+
+COHORT_MEMBERS_SQL = """
+WITH ids AS (
+  SELECT c.arm, trim(c.line, ' ' || chr(9) || chr(13) || chr(10)) AS t
+  FROM cohort_lines c WHERE c.arm IN (SELECT arm FROM experiment_arms))
+SELECT arm, TRY_CAST(t AS BIGINT) AS user_id, count(*) AS n_lines
+FROM ids WHERE regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL
+GROUP BY ALL
+"""
+
 __all__ = [
     "USER_COLUMNS",
     "user_records",

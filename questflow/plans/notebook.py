@@ -124,3 +124,68 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per value of job and status in the parsed user dump (NULL is a level)."""
     return stats.level_counts(user_records(spark, tables_dir), ["job", "status"])
+
+
+# ---- reference SQL (DuckDB) stating the same results ------------------------------------
+
+SAMPLES_BY_DOW_HOUR_SQL = """
+SELECT local_dow AS day_of_week, local_hour AS hour, count(*) AS num_samples
+FROM feature_rows GROUP BY local_dow, local_hour
+"""
+
+# Prediction lines parsed field by field: blank lines skipped, bad fields NULL on their own.
+PARSED_PREDICTIONS_CTE = """
+parsed AS (
+  SELECT line_id, snapshot_date,
+         CASE WHEN regexp_full_match(string_split(line, chr(9))[1], '[+-]?[0-9]+')
+              THEN TRY_CAST(string_split(line, chr(9))[1] AS BIGINT) END AS user_id,
+         nullif(string_split(line, chr(9))[2], '') AS predicted_class,
+         TRY_CAST(nullif(string_split(line, chr(9))[3], '') AS DOUBLE) AS prediction_probability
+  FROM prediction_lines WHERE NOT regexp_full_match(line, '\\s*'))
+"""
+
+CLASS_AUDIENCE_SQL = f"""
+WITH {PARSED_PREDICTIONS_CTE}
+SELECT DISTINCT user_id FROM parsed WHERE predicted_class = 'X'
+"""
+
+CONFIDENT_AUDIENCE_SQL = f"""
+WITH {PARSED_PREDICTIONS_CTE}
+SELECT DISTINCT user_id FROM parsed
+WHERE predicted_class = 'X' AND prediction_probability > 0.7 AND NOT isnan(prediction_probability)
+"""
+
+PREDICTION_FILE_STATS_SQL = f"""
+WITH {PARSED_PREDICTIONS_CTE}
+SELECT (SELECT count(*) FROM (SELECT DISTINCT user_id FROM parsed)) AS n_users,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id FROM parsed WHERE predicted_class = 'X')) AS n_class_x,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id FROM parsed WHERE predicted_class = 'X'
+                               AND prediction_probability > 0.7 AND NOT isnan(prediction_probability))) AS n_confident_x
+"""
+
+DAILY_PREDICTION_MIX_SQL = f"""
+WITH {PARSED_PREDICTIONS_CTE}
+SELECT snapshot_date, predicted_class, count(*) AS n_rows,
+       count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS n_users,
+       count(*) FILTER (WHERE prediction_probability > 0.7 AND NOT isnan(prediction_probability)) AS n_confident,
+       avg(prediction_probability) FILTER (WHERE prediction_probability IS NOT NULL AND NOT isnan(prediction_probability))
+         AS mean_probability
+FROM parsed GROUP BY snapshot_date, predicted_class
+"""
+
+PREVIEW_SQL = """
+SELECT * FROM feature_rows ORDER BY event_id LIMIT 20
+"""
+
+NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       count(*) FILTER (WHERE v IS NULL OR isnan(v)) AS n_missing,
+       min(v) FILTER (WHERE NOT isnan(v)) AS min_value,
+       quantile_cont(v, 0.25) FILTER (WHERE NOT isnan(v)) AS q1,
+       quantile_cont(v, 0.5) FILTER (WHERE NOT isnan(v)) AS median,
+       quantile_cont(v, 0.75) FILTER (WHERE NOT isnan(v)) AS q3,
+       avg(v) FILTER (WHERE NOT isnan(v)) AS mean_value,
+       max(v) FILTER (WHERE NOT isnan(v)) AS max_value
+FROM (SELECT CAST({c} AS DOUBLE) AS v FROM feature_rows)"""
+    for c in SUMMARY_COLUMNS
+)
