@@ -4,7 +4,7 @@ their holdout error.
 
 The species is the class; its 1-based code in alphabetical order is the numeric target
 of the regressions.  Training rows are the 'train' side of the exact stratified split
-with ``x2`` present; test rows are the other side with ``x2`` present.
+with every feature present; test rows are the other side with every feature present.
 """
 
 from __future__ import annotations
@@ -51,7 +51,11 @@ def exploration_frame(df: DataFrame) -> DataFrame:
 
 
 def model_rows(frame: DataFrame, side: str) -> DataFrame:
-    return frame.where((F.col("side") == side) & F.col("x2").isNotNull())
+    """Rows of one side with every feature present (in the given tables only ``x2`` has gaps)."""
+    present = F.lit(True)
+    for f in FEATURES:
+        present = present & F.col(f).isNotNull() & ~F.isnan(F.col(f))
+    return frame.where((F.col("side") == side) & present)
 
 
 def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
