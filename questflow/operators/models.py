@@ -94,11 +94,14 @@ def forest(
     subsample: float = 1.0,
     feature_subset: str = "auto",
     features_col: str = FEATURES,
+    node_memory_mb: int = 1024,
 ) -> RandomForestClassifier:
     """A random forest classifier on the indexed label.
 
     Node ids are cached between levels so deep trees are not re-walked from the root on
     every pass; the cache is checkpointed to the shared checkpoint folder.
+    ``node_memory_mb`` bounds the per-task buffer of split statistics: a larger buffer
+    splits more nodes per pass over the data, so deep forests need fewer passes.
     """
     check_depth(max_depth)
     return RandomForestClassifier(
@@ -111,6 +114,7 @@ def forest(
         featureSubsetStrategy=feature_subset,
         cacheNodeIds=True,
         checkpointInterval=10,
+        maxMemoryInMB=node_memory_mb,
     )
 
 
