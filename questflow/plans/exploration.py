@@ -246,7 +246,7 @@ if __name__ == "__main__":
     main()
 
 
-# ---- reference SQL (DuckDB) stating the same results ------------------------------------
+# ---- equivalent DuckDB SQL, stating the same result ----------------------------------
 
 NOISE_FEATURE_SQL = """
 SELECT row_id, ('0x' || substr(md5('rnd:' || CAST(row_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296 AS rnd,

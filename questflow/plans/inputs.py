@@ -50,7 +50,7 @@ def clean_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.select("name", F.call_function(fn, F.col("name")).alias("clean_name"))
 
 
-# ---- reference SQL (DuckDB) stating the same results ------------------------------------
+# ---- equivalent DuckDB SQL, stating the same result ----------------------------------
 
 PARSE_PREDICTIONS_SQL = """
 SELECT line_id, snapshot_date,

@@ -126,7 +126,7 @@ def level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.level_counts(user_records(spark, tables_dir), ["job", "status"])
 
 
-# ---- reference SQL (DuckDB) stating the same results ------------------------------------
+# ---- equivalent DuckDB SQL, stating the same result ----------------------------------
 
 SAMPLES_BY_DOW_HOUR_SQL = """
 SELECT local_dow AS day_of_week, local_hour AS hour, count(*) AS num_samples

@@ -53,7 +53,7 @@ PARSERS = {
 }
 
 
-def reference_parse(line: str):
+def plain_parse(line: str):
     """Typed fields of a valid line, or None for a line that must become a default row."""
     body = line[:-1] if line.endswith("\r") else line
     fields = body.split("\t")
@@ -80,7 +80,7 @@ def _check_table(spark, path):
     assert len(got) == len(table)
     n_bad = 0
     for row in table:
-        want = reference_parse(row["line"])
+        want = plain_parse(row["line"])
         have = got[row["line_id"]]
         if want is None:
             n_bad += 1
@@ -94,7 +94,7 @@ def _check_table(spark, path):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_matches_reference_reading(spark, data_root, odd_dir, folder):
+def test_parse_matches_plain_python_reading(spark, data_root, odd_dir, folder):
     path = (odd_dir if folder == "odd" else f"{data_root}/{folder}") + "/user_lines.parquet"
     n_bad = _check_table(spark, path)
     assert n_bad > 0
