@@ -7,7 +7,7 @@ partitioning and engine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from questflow.functions.hashing import fold_of, uniform_hash
@@ -38,6 +38,16 @@ def train_test(df: DataFrame, key: str, fraction: float = 0.75, salt: str = SPLI
     )
 
 
+def complement(df: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose key is not among ``chosen``'s keys (an anti join)."""
+    return df.join(chosen.select(key).distinct(), key, "left_anti")
+
+
+def features_only(df: DataFrame, label: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Every column except the label and the row keys, selected by name."""
+    return df.drop(label, *keys)
+
+
 def assign_folds(df: DataFrame, key: str, k: int = 10, salt: str = FOLD_SALT, fold_col: str = "fold") -> DataFrame:
     """Tag each row with the fold of its key, 0..k-1, so a key never straddles folds."""
     return df.withColumn(fold_col, fold_of(salt, key, k))
@@ -89,7 +99,5 @@ def level_codes(df: DataFrame, col: str) -> DataFrame:
 
     The window runs over the distinct levels only (one row each), after aggregation.
     """
-    from pyspark.sql import Window
-
     levels = df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
     return levels.select(col, F.row_number().over(Window.orderBy(col)).cast("int").alias("code"), "n_rows")

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questflow.functions.text import register_functions
-from questflow.session import build_session, read_table
+from questflow.session import build_session, fresh_path, read_table
 from questflow.sources.feature_matrix import write_feature_matrix
+from questflow.sources.text_inputs import read_inputs
 from questflow.sources.user_records import USER_COLUMNS, parse_records, rejected_lines
 
 # A feature generator turns named raw inputs into one feature matrix.
@@ -57,18 +58,6 @@ def training_features(inputs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def read_line_input(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines from a Parquet table with a ``line`` column, or from text files."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    return (
-        spark.read.text(path)
-        .withColumnRenamed("value", "line")
-        .withColumn("line_id", F.monotonically_increasing_id())
-        .withColumn("snapshot_date", F.lit(None).cast("date"))
-    )
-
-
 def run_feature_job(
     inputs: Mapping[str, DataFrame],
     out: str,
@@ -88,8 +77,6 @@ def run_feature_job(
 
 def user_feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the feature job on the user dump table and read the written matrix back."""
-    from questflow.session import fresh_path
-
     out = fresh_path(spark, "training_feature_matrix")
     run_feature_job({USERS_INPUT: read_table(spark, tables_dir, "user_lines")}, out)
     return spark.read.parquet(out).select("line_id", "snapshot_date", *USER_COLUMNS, "isHappy", "cleanName")
@@ -125,7 +112,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--quarantine", default=None, help="where to write rejected lines")
     args = parser.parse_args(argv)
     spark = build_session("feature-job")
-    run_feature_job({USERS_INPUT: read_line_input(spark, args.users)}, args.out, files=args.files, quarantine=args.quarantine)
+    run_feature_job(read_inputs(spark, {USERS_INPUT: args.users}), args.out, files=args.files, quarantine=args.quarantine)
 
 
 if __name__ == "__main__":
