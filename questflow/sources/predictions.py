@@ -69,7 +69,7 @@ def write_prediction_files(scores: DataFrame, root: str, date_col: str = "snapsh
 
     Only the days present in ``scores`` are replaced (dynamic partition overwrite), so
     rerunning one date leaves every other date's files untouched.  Rows with a NULL
-    predicted class are not written.
+    predicted class are not written; white space inside values is written as it is.
     """
     out = scores.where(F.col("predicted_class").isNotNull()).select(date_col, *PREDICTION_COLUMNS)
     (
@@ -78,6 +78,8 @@ def write_prediction_files(scores: DataFrame, root: str, date_col: str = "snapsh
         .option("partitionOverwriteMode", "dynamic")
         .option("sep", "\t")
         .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .partitionBy(date_col)
         .csv(root)
     )
