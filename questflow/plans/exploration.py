@@ -153,7 +153,8 @@ def elastic_net_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sides(spark: SparkSession, tables_dir: str):
-    frame = _frame(spark, tables_dir).cache()
+    """Training and test rows; the split's rank step already materialised the frame once."""
+    frame = _frame(spark, tables_dir)
     return model_rows(frame, TRAIN), model_rows(frame, TEST)
 
 
