@@ -22,13 +22,18 @@ def _key_text(key: Column | str) -> Column:
     return k.cast("string")
 
 
-def uniform_hash(salt: str, key: Column | str, null_key: int | None = NULL_KEY) -> Column:
-    """Uniform [0, 1) value of ``md5(salt:key)``; a NULL key hashes as ``null_key``."""
+def hash32(salt: str, key: Column | str, null_key: int | None = NULL_KEY) -> Column:
+    """The first 8 hex digits of ``md5(salt:key)`` as an integer in [0, 2**32)."""
     text = _key_text(key)
     if null_key is not None:
         text = F.coalesce(text, F.lit(str(null_key)))
     digest = F.md5(F.concat(F.lit(salt + ":"), text))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(TWO_POW_32)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def uniform_hash(salt: str, key: Column | str, null_key: int | None = NULL_KEY) -> Column:
+    """Uniform [0, 1) value of ``md5(salt:key)``; a NULL key hashes as ``null_key``."""
+    return hash32(salt, key, null_key).cast("double") / F.lit(TWO_POW_32)
 
 
 def fold_of(salt: str, key: Column | str, k: int) -> Column:

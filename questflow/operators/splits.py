@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from questflow.functions.hashing import fold_of, uniform_hash
-from questflow.operators.ranking import rank_within_groups
+from questflow.functions.hashing import fold_of, hash32, uniform_hash
+from questflow.operators.joins import checked_small
 
 TRAIN, TEST = "train", "test"
 SPLIT_SALT = "666"
@@ -69,13 +69,57 @@ def split_stratified(
 ) -> DataFrame:
     """Exact stratified split: the first ceil(fraction·n) rows of each class are 'train'.
 
-    Rows of a class are ordered by ``u(salt, key)`` and then by ``key``.  Positions come
-    from a distributed rank, so a class holding most of the table is still spread over
-    many tasks.
+    Rows of a class are ordered by ``u(salt, key)`` and then by ``key``.  The order key is
+    a 32-bit hash, so each class's cut point is found by a radix select instead of a sort:
+    a count per (class, high 16 bits) locates the bucket holding the cut, a count per
+    (class, low 16 bits) inside that bucket locates the exact hash, and the few rows that
+    share that hash are ordered by key.  Each step is a grouped count with map-side
+    combining; the tables in between have at most 65,536 rows per class, and the
+    one-row-per-class tables joined back are broadcast only after their size is checked.
+    No class, however large, is ever gathered in one task.
     """
-    ranked = rank_within_groups(df, [label], [uniform_hash(salt, key), F.col(key)], rank_col="_pos", size_col="_n")
-    is_train = F.col("_pos") < F.ceil(F.lit(fraction) * F.col("_n"))
-    return ranked.withColumn(side_col, F.when(is_train, F.lit(TRAIN)).otherwise(F.lit(TEST))).drop("_pos", "_n")
+    h = hash32(salt, key)
+    tagged = df.withColumn("_h", h)
+    cuts = _stratified_cuts(tagged.select(label, key, "_h"), label, key, fraction)
+    joined = tagged.join(checked_small(cuts), F.col(label).eqNullSafe(F.col("_cg")), "left")
+    before_cut = (F.col("_h") < F.col("_ch")) | ((F.col("_h") == F.col("_ch")) & (F.col(key) <= F.col("_ck")))
+    is_train = F.coalesce(before_cut, F.lit(False))
+    out = joined.withColumn(side_col, F.when(is_train, F.lit(TRAIN)).otherwise(F.lit(TEST)))
+    return out.drop("_h", "_cg", "_ch", "_ck")
+
+
+def _cut_in_buckets(counts: DataFrame, bucket: str, wanted: str) -> DataFrame:
+    """Per class, the bucket where the running count first reaches ``wanted``, and the rows
+    in earlier buckets.  ``counts`` holds one row per (class, bucket): a few thousand rows."""
+    order = Window.partitionBy("_g").orderBy(bucket).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = counts.withColumn("_run", F.sum("_n").over(order))
+    hit = run.where((F.col("_run") >= F.col(wanted)) & (F.col("_run") - F.col("_n") < F.col(wanted)))
+    return hit.select("_g", F.col(bucket).alias(f"{bucket}_cut"), (F.col("_run") - F.col("_n")).alias(f"{bucket}_before"))
+
+
+def _stratified_cuts(rows: DataFrame, label: str, key: str, fraction: float) -> DataFrame:
+    """Per class: the hash ``_ch`` and key ``_ck`` of its last training row (none if 0)."""
+    g = rows.select(F.col(label).alias("_g"), F.col(key).alias("_k"), "_h", F.shiftright("_h", 16).alias("_hi"))
+    sizes = g.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"))
+    wanted = sizes.select("_g", F.ceil(F.lit(fraction) * F.col("_size")).cast("bigint").alias("_t")).where("_t > 0")
+
+    # Pass 1: which high-16-bit bucket holds the cut.
+    hi_counts = g.groupBy("_g", "_hi").agg(F.count(F.lit(1)).alias("_n")).join(wanted, "_g")
+    hi = _cut_in_buckets(hi_counts, "_hi", "_t").join(wanted, "_g")
+
+    # Pass 2: the exact hash inside that bucket.
+    hi = hi.select(F.col("_g").alias("_g1"), "_hi_cut", (F.col("_t") - F.col("_hi_before")).alias("_t2"))
+    inside = g.join(checked_small(hi), F.col("_g").eqNullSafe(F.col("_g1")) & (F.col("_hi") == F.col("_hi_cut")), "inner")
+    inside = inside.select("_g", "_k", "_h", "_t2")
+    lo_counts = inside.groupBy("_g", "_h", "_t2").agg(F.count(F.lit(1)).alias("_n"))
+    lo = _cut_in_buckets(lo_counts, "_h", "_t2").join(lo_counts.select("_g", "_t2").distinct(), "_g")
+    lo = lo.select(F.col("_g").alias("_g2"), "_h_cut", (F.col("_t2") - F.col("_h_before")).alias("_t3"))
+
+    # Pass 3: rows sharing the cut hash (hash collisions only) ordered by key.
+    tied = inside.join(checked_small(lo), F.col("_g").eqNullSafe(F.col("_g2")) & (F.col("_h") == F.col("_h_cut")), "inner")
+    pos = F.row_number().over(Window.partitionBy("_g").orderBy("_k"))
+    last = tied.select("_g", "_k", "_h", "_t3").withColumn("_pos", pos).where(F.col("_pos") == F.col("_t3"))
+    return last.select(F.col("_g").alias("_cg"), F.col("_h").alias("_ch"), F.col("_k").alias("_ck"))
 
 
 def split_bernoulli(df: DataFrame, key: str, fraction: float = 0.75, seed: int = 666, side_col: str = "side") -> DataFrame:
