@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from questflow.session import fresh_path
+
 _LOCAL_BITS = 33
 
 
@@ -33,9 +35,9 @@ def rank_within_groups(
     """Add ``rank_col``: the 0-based position of each row in its group's order.
 
     ``order_cols`` should make the order total (end with a unique key) when ties matter.
-    With ``size_col`` the group's row count is added too.  The sorted rows are
-    checkpointed to the shared checkpoint folder so that both uses of the ids see one
-    materialised copy, which also cuts the lineage for task retries.
+    With ``size_col`` the group's row count is added too.  The sorted rows and their ids
+    are written once as Parquet under the shared checkpoint folder, so both uses of the
+    ids read one materialised copy and task retries never recompute the sort.
     """
     ordered = df.orderBy(*[F.col(c) for c in group_cols], *order_cols)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
@@ -45,7 +47,10 @@ def rank_within_groups(
             "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
         }
     ).drop("_mid")
-    tagged = tagged.checkpoint(eager=True)
+    spark = df.sparkSession
+    stored = fresh_path(spark, "ranked")
+    tagged.write.parquet(stored)
+    tagged = spark.read.parquet(stored)
 
     blocks = tagged.groupBy(*group_cols, "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
