@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +20,10 @@ def checked_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     stored = df.checkpoint(eager=True)
     return F.broadcast(stored) if stored.count() <= limit else stored
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Bag union by column name of one or more frames; duplicates are kept."""
+    if not frames:
+        raise ValueError("union_all needs at least one frame")
+    return reduce(DataFrame.unionByName, frames)

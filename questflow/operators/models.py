@@ -13,11 +13,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler, VectorIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from questflow.functions.vectors import probability_of
+
 RAW_FEATURES = "raw_features"
 FEATURES = "features"
 PREDICTION = "prediction"
@@ -183,7 +184,7 @@ def score(model: PipelineModel, df: DataFrame, features: list[str], keep: list[s
     inputs = df.select(*dict.fromkeys([*keep, *features]))
     scored = model.transform(inputs)
     ok = complete(features)
-    probability = F.get(vector_to_array(F.col(PROBABILITY)), F.col(PREDICTION).cast("int"))
+    probability = probability_of(PROBABILITY, PREDICTION)
     return scored.select(
         *keep,
         F.when(ok, F.col(PREDICTION)).alias(PREDICTION),

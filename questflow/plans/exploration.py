@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questflow.functions.hashing import fold_of
-from questflow.operators import ensembles, selection, stats
+from questflow.functions.vectors import round_to_class
+from questflow.operators import ensembles, metrics, selection, stats
 from questflow.operators.splits import TEST, TRAIN, add_noise_feature, level_codes, split_bernoulli, split_stratified
 from questflow.session import build_session, read_table
 
@@ -170,7 +171,7 @@ def boosted_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
         KEY,
         F.col(TARGET).cast("int").alias("species_code"),
         "raw_prediction",
-        F.bround(F.col("raw_prediction"), 0).alias("predicted_code"),
+        round_to_class("raw_prediction").alias("predicted_code"),
     )
 
 
@@ -198,22 +199,18 @@ def combined_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return combined_predictions(train, test).select(KEY, CLASS, "predicted_species")
 
 
-def _code_of(predicted: str, codes: DataFrame) -> DataFrame:
-    return codes.select(F.col(CLASS).alias(predicted), F.col("code").alias("_pred_code"))
-
-
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE of class codes on the same held-out rows for the three learners."""
     train, test = _sides(spark, tables_dir)
     codes = level_codes(measurements(spark, tables_dir), CLASS)
-    forest = baseline_predictions(train, test).join(_code_of("predicted_species", codes), "predicted_species", "left")
-    combined = combined_predictions(train, test).join(_code_of("predicted_species", codes), "predicted_species", "left")
-    boosted = boosted_predictions(train, test).select(F.col("species_code").alias(TARGET), F.col("predicted_code").alias("_pred_code"))
-    parts = []
-    for name, df in (("forest", forest), ("boosted", boosted), ("combined_forest", combined)):
-        err = F.pow(F.col("_pred_code").cast("double") - F.col(TARGET).cast("double"), 2)
-        parts.append(df.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(err)).alias("rmse")))
-    return reduce(DataFrame.unionByName, parts)
+    code_of = {name: codes.select(F.col(CLASS).alias(name), F.col("code").alias(f"{name}_code")) for name in ("forest", "combined_forest")}
+    forest = baseline_predictions(train, test).select(KEY, TARGET, F.col("predicted_species").alias("forest"))
+    forest = forest.join(code_of["forest"], "forest", "left").select(KEY, TARGET, F.col("forest_code").alias("forest"))
+    combined = combined_predictions(train, test).select(KEY, F.col("predicted_species").alias("combined_forest"))
+    combined = combined.join(code_of["combined_forest"], "combined_forest", "left").select(KEY, F.col("combined_forest_code").alias("combined_forest"))
+    boosted = boosted_predictions(train, test).select(KEY, F.col("predicted_code").alias("boosted"))
+    side_by_side = forest.join(boosted, KEY).join(combined, KEY)
+    return metrics.compare_rmse(side_by_side, TARGET, ["forest", "boosted", "combined_forest"])
 
 
 def exploration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
