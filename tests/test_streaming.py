@@ -86,3 +86,18 @@ def test_user_features_stream_equals_batch_and_quarantines(spark, odd_tables):
     want = training_features({"users": table}).select(*jobs.USER_FEATURE_COLUMNS)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert spark.read.parquet(quarantine).count() == rejected_lines(table).count()
+
+
+def test_scoring_stream_equals_batch_scoring(spark, odd_tables):
+    from questflow.plans import training
+
+    table = spark.read.parquet(f"{odd_tables}/feature_rows.parquet")
+    model, _ = training.fit_forest(table, num_trees=5, max_depth=4, seed=3)
+    path = _scratch("model")
+    model.write().save(path)
+    out, ck = _scratch("scores"), _scratch("ck")
+    _two_runs(spark, table, lambda landing: jobs.run_scoring(spark, landing, table.schema, path, out, ck, max_files=4))
+    got = spark.read.parquet(out)
+    want = training.run_scoring(table, path)
+    assert got.count() == table.count()
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
