@@ -98,21 +98,29 @@ def _cut_in_buckets(counts: DataFrame, bucket: str, wanted: str) -> DataFrame:
 
 
 def _stratified_cuts(rows: DataFrame, label: str, key: str, fraction: float) -> DataFrame:
-    """Per class: the hash ``_ch`` and key ``_ck`` of its last training row (none if 0)."""
+    """Per class: the hash ``_ch`` and key ``_ck`` of its last training row (none if 0).
+
+    A NULL class is a class of its own, so every join on the class is null-safe.
+    """
     g = rows.select(F.col(label).alias("_g"), F.col(key).alias("_k"), "_h", F.shiftright("_h", 16).alias("_hi"))
     sizes = g.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"))
-    wanted = sizes.select("_g", F.ceil(F.lit(fraction) * F.col("_size")).cast("bigint").alias("_t")).where("_t > 0")
+    wanted = sizes.select(F.col("_g").alias("_gw"), F.ceil(F.lit(fraction) * F.col("_size")).cast("bigint").alias("_t"))
+    wanted = wanted.where("_t > 0")
+
+    def with_wanted(df: DataFrame) -> DataFrame:
+        return df.join(wanted, F.col("_g").eqNullSafe(F.col("_gw")), "inner").drop("_gw")
 
     # Pass 1: which high-16-bit bucket holds the cut.
-    hi_counts = g.groupBy("_g", "_hi").agg(F.count(F.lit(1)).alias("_n")).join(wanted, "_g")
-    hi = _cut_in_buckets(hi_counts, "_hi", "_t").join(wanted, "_g")
+    hi_counts = with_wanted(g.groupBy("_g", "_hi").agg(F.count(F.lit(1)).alias("_n")))
+    hi = with_wanted(_cut_in_buckets(hi_counts, "_hi", "_t"))
 
     # Pass 2: the exact hash inside that bucket.
     hi = hi.select(F.col("_g").alias("_g1"), "_hi_cut", (F.col("_t") - F.col("_hi_before")).alias("_t2"))
     inside = g.join(checked_small(hi), F.col("_g").eqNullSafe(F.col("_g1")) & (F.col("_hi") == F.col("_hi_cut")), "inner")
     inside = inside.select("_g", "_k", "_h", "_t2")
     lo_counts = inside.groupBy("_g", "_h", "_t2").agg(F.count(F.lit(1)).alias("_n"))
-    lo = _cut_in_buckets(lo_counts, "_h", "_t2").join(lo_counts.select("_g", "_t2").distinct(), "_g")
+    targets = lo_counts.select(F.col("_g").alias("_gt"), "_t2").distinct()
+    lo = _cut_in_buckets(lo_counts, "_h", "_t2").join(targets, F.col("_g").eqNullSafe(F.col("_gt")), "inner")
     lo = lo.select(F.col("_g").alias("_g2"), "_h_cut", (F.col("_t2") - F.col("_h_before")).alias("_t3"))
 
     # Pass 3: rows sharing the cut hash (hash collisions only) ordered by key.

@@ -69,6 +69,25 @@ def test_stratified_split_counts_are_exact(spark, sf001):
     assert sided.count() == m.count()
 
 
+def test_stratified_split_with_a_null_class_and_a_hot_class(spark):
+    rows = _skewed_rows(4000, seed=11)
+    df = spark.createDataFrame(rows, "id long, g string, v long").repartition(7)
+    sided = split_stratified(df, "g", "id")
+    got = {r.id: r.side for r in sided.collect()}
+    assert len(got) == len(rows)
+    import hashlib
+
+    by_class = {}
+    for i, g, _ in rows:
+        h = int(hashlib.md5(f"666:{i}".encode()).hexdigest()[:8], 16)
+        by_class.setdefault(g, []).append((h, i))
+    for g, members in by_class.items():
+        members.sort()
+        cut = math.ceil(0.75 * len(members))
+        for pos, (_, i) in enumerate(members):
+            assert got[i] == ("train" if pos < cut else "test"), (g, i)
+
+
 def test_bernoulli_split_is_within_tolerance_and_repeatable(spark, sf001):
     m = spark.read.parquet(f"{sf001}/measurements.parquet")
     a = split_bernoulli(m, "row_id")
