@@ -72,9 +72,10 @@ def write_prediction_files(scores: DataFrame, root: str, date_col: str = "snapsh
     predicted class are not written; white space inside values is written as it is.
     """
     out = scores.where(F.col("predicted_class").isNotNull()).select(date_col, *PREDICTION_COLUMNS)
+    # No shuffle by day: each task writes its own rows of every day it holds, so a large
+    # day is spread over all tasks instead of landing in one.
     (
-        out.repartition(date_col)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("sep", "\t")
         .option("header", "false")
