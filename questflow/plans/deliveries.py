@@ -54,7 +54,7 @@ def feature_matrix_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame
     first = rows.agg(F.min(PARTITION_COLUMN)).first()[0]
     if first is not None:
         load_days(rows, root, [first.isoformat()])
-    return read_feature_matrix(spark, root).select(*MATRIX_COLUMNS)
+    return read_feature_matrix(spark, root, schema=rows.schema).select(*MATRIX_COLUMNS)
 
 
 def export_predictions(scores: DataFrame, root: str) -> None:
