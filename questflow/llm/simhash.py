@@ -91,6 +91,17 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+def grouped(docs: DataFrame, id_col: str, text: str, words: int = SHINGLE_WORDS) -> DataFrame:
+    """``id, text_hash, fingerprint, group, component_id`` for every row of ``docs``."""
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), fingerprints(docs, text, words).alias("fingerprint"))
+    rows = stored(rows, "fingerprints")
+    prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("low")), "prints")
+    groups = connected_components(close_pairs(prints.select("fingerprint")), "a", "b")
+    named = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select("fingerprint", "low", F.coalesce("component", "fingerprint").alias("group"))
+    lowest = named.groupBy("group").agg(F.min("low").alias("component_id"))
+    return rows.join(named.join(lowest, "group").select("fingerprint", "group", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """Every row's id, ``fingerprint`` (long) and ``component_id``.
 
@@ -99,23 +110,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     id take part, but never name a component while another id does.  Repeated rows repeat in
     the result, and columns besides the two that are named are not looked at.
     """
-    rows = docs.select(F.col(id_col).alias("_id"), fingerprints(docs, text, words).alias("fingerprint"))
-    rows = stored(rows, "fingerprints")
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("_id").alias("low")), "prints")
-    groups = connected_components(close_pairs(prints.select("fingerprint")), "a", "b")
-    named = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select("fingerprint", "low", F.coalesce("component", "fingerprint").alias("group"))
-    lowest = named.groupBy("group").agg(F.min("low").alias("component_id"))
-    members = named.join(lowest, "group").select("fingerprint", "component_id")
-    return rows.join(members, "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", "component_id")
+    return grouped(docs, id_col, text, words).select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: that with the smallest id.
 
-    Rows that repeat the smallest id are told apart by their text; one of them stays.  A group
-    without any id keeps one row.  The columns are those of ``docs``.
+    A group without any id keeps one row, and so do rows equal in id and text.
     """
-    marks = near_duplicates(docs, id_col, text)
-    keep = marks.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_keep")).distinct()
-    kept = docs.join(keep, docs[id_col].eqNullSafe(keep["_keep"]), "left_semi")
-    return kept.dropDuplicates([id_col])
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
+    first = grouped(docs, id_col, text).groupBy("group").agg(F.min(place).alias("first")).select(F.col("first.id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    keyed = docs.withColumn("_text_hash", F.xxhash64(text))
+    kept = keyed.join(first, keyed[id_col].eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
+    return kept.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
