@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from questflow.session import shared_root
+
 # Largest number of rows a side may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -18,6 +20,7 @@ def checked_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     joining it read the same rows and its upstream work runs once.  Beyond the limit the
     plain frame is returned and Spark plans an ordinary shuffle join.
     """
+    shared_root(df.sparkSession)
     stored = df.checkpoint(eager=True)
     return F.broadcast(stored) if stored.count() <= limit else stored
 
