@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from questflow.llm.storage import stored
+
 SEED_WORDS = 4
 #: Of so many consecutive n-grams the rarest is a seed.
 SEED_EVERY = 3
@@ -26,6 +28,7 @@ LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Test items that one pass over the corpus carries to every task.
 ITEMS_PER_PASS = 10_000
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"[^\W_]+")
 MATCH_SCHEMA = "doc_id long, item_id long, score double, start_word int, end_word int, text_hash long"
 
@@ -35,32 +38,68 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def grams(found: list[str]) -> list[str]:
-    """The word n-grams of a text; a shorter text is one n-gram."""
-    return [" ".join(found[k : k + SEED_WORDS]) for k in range(max(1, len(found) - SEED_WORDS + 1))] if found else []
+class _Numbers(dict):
+    """Numbers of known words; any other word is -1."""
+
+    def __missing__(self, word: str) -> int:
+        return -1
+
+
+def gram_keys(codes: np.ndarray) -> np.ndarray:
+    """A number for the n-gram that starts at each word number; 0 where a word is unknown (-1)."""
+    n = max(0, len(codes) - SEED_WORDS + 1)
+    keys, known = np.zeros(n, np.uint64), np.ones(n, bool)
+    for k in range(SEED_WORDS):
+        part = codes[k : k + n]
+        keys = keys * _FACTOR + part.astype(np.uint64) + np.uint64(1)
+        known &= part >= 0
+    return np.where(known, keys, np.uint64(0))
+
+
+def among(grams: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Places in ``grams`` whose key is in the sorted array ``keys``."""
+    at = np.flatnonzero(grams)
+    return at[keys[np.searchsorted(keys, grams[at]).clip(max=len(keys) - 1)] == grams[at]]
+
+
+def coded_documents(docs: DataFrame, vocabulary: dict[str, int], keys: np.ndarray) -> DataFrame:
+    """``doc_id, text_hash, codes`` of the documents that share an n-gram with the test items.
+
+    ``codes`` holds a 32-bit number for every word, -1 for words that no item has.
+    """
+
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = _Numbers(vocabulary).__getitem__
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.iloc[start : start + 256]
+                coded = [np.fromiter(map(number, words(text)), np.int32) for text in part["text"]]
+                shared = [len(among(gram_keys(codes), keys)) > 0 for codes in coded]
+                yield part.loc[shared, ["doc_id", "text_hash"]].assign(codes=[c.tobytes() for c, hit in zip(coded, shared) if hit])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInPandas(code, "doc_id long, text_hash long, codes binary")
 
 
-def gram_counts(docs: DataFrame, known: set[str]) -> dict[str, int]:
-    """How often each n-gram in ``known`` occurs in all texts."""
+def gram_counts(coded: DataFrame, keys: np.ndarray) -> dict[int, int]:
+    """How often each n-gram of the test items occurs in all texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, int] = defaultdict(int)
         for batch in batches:
-            for text in batch["text"]:
-                for gram in filter(known.__contains__, grams(words(text))):
-                    seen[gram] += 1
-        yield pd.DataFrame({"gram": list(seen.keys()), "n": list(seen.values())}).astype({"gram": "str", "n": "int64"})
+            found = [gram_keys(np.frombuffer(codes, np.int32)) for codes in batch["codes"]]
+            seen, n = np.unique(np.concatenate([grams[among(grams, keys)] for grams in found]), return_counts=True)
+            yield pd.DataFrame({"gram": seen.view(np.int64), "n": n})
 
-    counted = docs.select("text").mapInPandas(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return dict(map(tuple, counted.collect()))
+    counted = coded.select("codes").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return {row["gram"] % (1 << 64): row["n"] for row in counted.collect()}
 
 
-def seeds(items: dict[int, list[str]], counts: dict[str, int]) -> dict[str, list[tuple[int, int]]]:
+def seeds(items: list[np.ndarray], counts: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
     """The items and places of each seed: of any ``SEED_EVERY`` consecutive n-grams, the rarest."""
-    chosen: dict[str, set[tuple[int, int]]] = defaultdict(set)
-    for item, found in items.items():
-        own = grams(found)
-        for k in range(max(1, len(own) - SEED_EVERY + 1) if own else 0):
+    chosen: dict[int, set[tuple[int, int]]] = defaultdict(set)
+    for item, codes in enumerate(items):
+        own = gram_keys(codes).tolist()
+        for k in range(max(1, len(own) - SEED_EVERY + 1)):
             at = min(range(k, min(k + SEED_EVERY, len(own))), key=lambda j: (counts.get(own[j], 0), own[j], j))
             chosen[own[at]].add((item, at))
     return {gram: sorted(places) for gram, places in chosen.items()}
@@ -87,13 +126,14 @@ def align(passages: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
-def places(found: list[str], index: dict[str, list[tuple[int, int]]], lengths: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
+def places(codes: np.ndarray, index: dict[int, list[tuple[int, int]]], rare: np.ndarray, lengths: list[int]) -> dict[int, list[tuple[int, int]]]:
     """Stretches of a document, by item, that a seed says may hold the item; overlapping ones are joined."""
     spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for at, gram in enumerate(grams(found)):
-        for item, own in index.get(gram, ()):
+    keys = gram_keys(codes)
+    for at in among(keys, rare).tolist():
+        for item, own in index[int(keys[at])]:
             slack = lengths[item] // 4 + 2
-            begin, stop = max(0, at - own - slack), min(len(found), at - own + lengths[item] + slack)
+            begin, stop = max(0, at - own - slack), min(len(codes), at - own + lengths[item] + slack)
             if spans[item] and spans[item][-1][1] >= begin and stop - spans[item][-1][0] <= 3 * lengths[item] + 8:
                 begin, stop = min(begin, spans[item][-1][0]), max(stop, spans[item].pop()[1])
             spans[item].append((begin, stop))
@@ -106,32 +146,34 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     One row per document and item, with the best alignment; the score is its share of the
     item's own length, 1 for a verbatim copy.  The benchmark is taken in blocks of a bounded
     number of items, each held against every document.  Null and wordless texts match nothing,
-    items with a null id are left out, and of an id's several texts each counts.
+    items with a null id or fewer than
+    ``SEED_WORDS`` words are left out, and of an id's several texts each counts.
     """
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct().orderBy("item_id", "text")
     items = ((row["item_id"], words(row["text"])) for row in rows.toLocalIterator())
     found = docs.sparkSession.createDataFrame([], MATCH_SCHEMA)
-    while block := list(islice((x for x in items if x[1]), ITEMS_PER_PASS)):
+    while block := list(islice((x for x in items if len(x[1]) >= SEED_WORDS), ITEMS_PER_PASS)):
         found = found.union(_pass(docs, block, least_score))
     return found
 
 
 def _pass(docs: DataFrame, numbered: list[tuple[int, list[str]]], least_score: float) -> DataFrame:
-    texts = {k: found for k, (_, found) in enumerate(numbered)}
     ids = [item for item, _ in numbered]
-    counts = gram_counts(docs, {gram for found in texts.values() for gram in grams(found)})
-    index = seeds(texts, counts)
-    vocabulary = {word: k for k, word in enumerate(sorted({w for found in texts.values() for w in found}))}
-    coded = {k: np.array([vocabulary[w] for w in found], dtype=np.int32) for k, found in texts.items()}
-    lengths = {k: len(found) for k, found in texts.items()}
+    vocabulary = {word: k for k, word in enumerate(sorted({w for _, found in numbered for w in found}))}
+    items = [np.array([vocabulary[w] for w in found], dtype=np.int32) for _, found in numbered]
+    lengths = [len(item) for item in items]
+    keys = np.unique(np.concatenate([gram_keys(item) for item in items]))
+    coded = stored(coded_documents(docs, vocabulary, keys), "coded")
+    index = seeds(items, gram_counts(coded, keys))
+    rare = np.array(sorted(index), dtype=np.uint64)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             waiting = defaultdict(list)
-            for row, text in enumerate(batch["text"]):
-                found = words(text)
-                for item, spans in places(found, index, lengths).items():
-                    waiting[item] += [(row, begin, [vocabulary.get(w, -1) for w in found[begin:stop]]) for begin, stop in spans]
+            for row, data in enumerate(batch["codes"]):
+                codes = np.frombuffer(data, np.int32)
+                for item, spans in places(codes, index, rare, lengths).items():
+                    waiting[item] += [(row, begin, codes[begin:stop]) for begin, stop in spans]
             hits: dict[tuple[int, int], tuple[float, int, int]] = {}
             for item, spans in waiting.items():
                 for k in range(0, len(spans), 1024):
@@ -139,7 +181,7 @@ def _pass(docs: DataFrame, numbered: list[tuple[int, list[str]]], least_score: f
                     passages = np.full((len(part), max(len(p[2]) for p in part)), -1, dtype=np.int32)
                     for line, (_, _, codes) in enumerate(part):
                         passages[line, : len(codes)] = codes
-                    best, end = align(passages, coded[item])
+                    best, end = align(passages, items[item])
                     for (row, begin, _), value, last in zip(part, best / (MATCH * lengths[item]), end):
                         stop = begin + int(last)
                         if value >= least_score and value > hits.get((row, ids[item]), (0,))[0]:
@@ -151,7 +193,7 @@ def _pass(docs: DataFrame, numbered: list[tuple[int, list[str]]], least_score: f
                 out[name] = pd.Series([hits[key][at] for key in order], dtype="float64" if name == "score" else "int32")
             yield out[["doc_id", "item_id", "score", "start_word", "end_word", "text_hash"]].astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")).mapInPandas(match, MATCH_SCHEMA)
+    return coded.mapInPandas(match, MATCH_SCHEMA)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
