@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from questflow.functions.hashing import fold_of
 from questflow.functions.vectors import round_to_class
 from questflow.operators import ensembles, metrics, selection, stats
+from questflow.operators.joins import checked_small
 from questflow.operators.splits import TEST, TRAIN, add_noise_feature, level_codes, split_bernoulli, split_stratified
 from questflow.session import build_session, read_table
 
@@ -48,7 +49,7 @@ def exploration_frame(df: DataFrame) -> DataFrame:
     noisy = with_noise(df)
     codes = level_codes(noisy, CLASS).select(CLASS, F.col("code").alias(TARGET))
     sided = split_stratified(noisy, CLASS, KEY)
-    return sided.join(codes, CLASS, "inner")
+    return sided.join(checked_small(codes), CLASS, "inner")
 
 
 def model_rows(frame: DataFrame, side: str) -> DataFrame:

@@ -64,15 +64,17 @@ def run_feature_job(
     generator: FeatureGenerator = training_features,
     files: int = WRITE_FILES,
     quarantine: str | None = None,
-) -> None:
+) -> str:
     """Generate the matrix and write it to ``out`` (replacing it) as ``files`` Parquet files.
 
-    With ``quarantine`` the rejected user lines and their reasons are written there too.
+    The rejected user lines and their reasons are written to ``quarantine``, by default
+    ``out`` with ``_quarantine`` added; that path is returned.
     """
+    quarantine = quarantine or f"{out.rstrip('/')}_quarantine"
     matrix = generator(inputs)
     write_feature_matrix(matrix, out, files)
-    if quarantine:
-        rejected_lines(require_input(inputs, USERS_INPUT)).write.mode("overwrite").parquet(quarantine)
+    rejected_lines(require_input(inputs, USERS_INPUT)).write.mode("overwrite").parquet(quarantine)
+    return quarantine
 
 
 def user_feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +111,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--users", required=True, help="user dump: text folder or Parquet table of lines")
     parser.add_argument("--out", required=True, help="output Parquet path (replaced)")
     parser.add_argument("--files", type=int, default=WRITE_FILES, help="number of output files")
-    parser.add_argument("--quarantine", default=None, help="where to write rejected lines")
+    parser.add_argument("--quarantine", default=None, help="where to write rejected lines (default: next to the output)")
     args = parser.parse_args(argv)
     spark = build_session("feature-job")
     run_feature_job(read_inputs(spark, {USERS_INPUT: args.users}), args.out, files=args.files, quarantine=args.quarantine)

@@ -37,7 +37,7 @@ USER_FEATURE_COLUMNS = ["line_id", "snapshot_date", "user_id", "name", "job", "s
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: StructType, max_files: int = 1) -> DataFrame:
-    """Deliveries as a stream, ``max_files`` files per micro-batch, in name order."""
+    """Deliveries as a stream, ``max_files`` files per micro-batch, in the order they were written."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
 
 
@@ -161,19 +161,24 @@ def read_confident_audience(spark: SparkSession, updates: str) -> DataFrame:
 
 def run_daily_active_users(
     spark: SparkSession, landing: str, schema: StructType, updates: str, checkpoint: str, lateness: str = "3 days", max_files: int = 1
-) -> None:
+) -> int:
     """Rows per (event day, user), accepting rows up to ``lateness`` late.
 
     The watermark trails the newest event time by ``lateness``; a day's state is kept
-    until the watermark passes the end of that day, then released.
+    until the watermark passes the end of that day, then released.  Returns how many
+    (day, user) updates came too late and were dropped; deliveries in day order lose none.
     """
     rows = landing_stream(spark, landing, schema, max_files)
     valid = rows.where(F.col("cur_event_date").isNotNull() & F.col("user_id").isNotNull())
-    timed = valid.withColumn("_t", F.col("cur_event_date").cast("timestamp")).withWatermark("_t", lateness)
-    per_user = timed.groupBy(F.window("_t", "1 day").alias("_w"), F.to_date("cur_event_date").alias("event_day"), "user_id").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    _run(_updates(per_user.drop("_w"), updates, checkpoint, "daily_active_users"))
+    # The event time has no zone; read as UTC, its days are the calendar days in any session zone.
+    at = F.col("cur_event_date")
+    utc = F.make_timestamp(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), F.minute(at), F.extract(F.lit("SECOND"), at), F.lit("UTC"))
+    timed = valid.withColumns({"_t": utc, "event_day": F.to_date(at)}).withWatermark("_t", lateness)
+    per_user = timed.groupBy(F.window("_t", "1 day").alias("_w"), "event_day", "user_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    # A window cuts days at midnight UTC, whatever the zone, so each (day, user) is in one window.
+    query = _updates(per_user.drop("_w"), updates, checkpoint, "daily_active_users")
+    _run(query)
+    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
 
 
 def read_daily_active_users(spark: SparkSession, updates: str) -> DataFrame:
