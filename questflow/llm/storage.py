@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 
 from questflow.session import fresh_path
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared folder and read back.
 
     It cuts the lineage: later steps and retries after a lost executor read the files
-    instead of repeating the work above.
+    instead of repeating the work above.  The shuffle files behind the table are no longer
+    needed, so Spark is told to delete them once it is written.
     """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_path(spark, name), spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -192,8 +192,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """``id, text_hash, begin, stop``: stretches of ``texts`` (``id, text_hash, text``) that repeat a smaller id."""
     texts = texts.where(F.octet_length("text") >= LENGTH)
     places = texts.mapInPandas(_anchor_rows, "anchor long, id long, text_hash long, at int")
-    shared = places.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
+    shared = stored(places.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor"), "anchors")
     by_text = places.join(shared, "anchor", "left_semi").groupBy("id", "text_hash").agg(F.collect_set(F.struct("anchor", "at")).alias("shared"))
+    by_text = stored(by_text, "places")
     around = texts.join(by_text, ["id", "text_hash"]).select("id", "text_hash", "text", "shared.anchor", "shared.at")
     contexts = stored(around.mapInPandas(_context_rows, "anchor long, id long, text_hash long, begin int, stop int, context binary"), "contexts")
     spans = "id long, text_hash long, begin int, stop int"
@@ -229,7 +230,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     copied = rows.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last").drop("last")
     marked = rows.join(checked_small(copied), "digest", "left").withColumn("copy", F.coalesce(F.col("id") > F.col("owner"), F.lit(False)))
     spans = repeated_spans(marked.where("id is not null and not copy").select("id", "text_hash", "text"))
-    by_text = spans.groupBy("id", "text_hash").agg(F.collect_set(F.struct("begin", "stop")).alias("spans"))
+    by_text = stored(spans.groupBy("id", "text_hash").agg(F.collect_set(F.struct("begin", "stop")).alias("spans")), "spans")
     joined = marked.join(by_text, ["id", "text_hash"], "left")
     whole = F.array(F.struct(F.lit(0).alias("begin"), F.octet_length("text").alias("stop")))
     chosen = F.when(F.col("copy") & (F.octet_length("text") >= LENGTH), whole).when(~F.col("copy"), F.col("spans"))
