@@ -141,7 +141,7 @@ def _context_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 begin = max(0, at + ANCHOR_BYTES - LENGTH)
                 rows.append((anchor, doc, key, begin, data[begin : at + LENGTH]))
         out = pd.DataFrame(rows, columns=["anchor", "id", "text_hash", "begin", "context"])
-        settled = out["id"] > out.groupby(["anchor", "context"])["id"].transform("min")
+        settled = out["id"] > out.assign(key=list(map(hash, out["context"]))).groupby(["anchor", "key"])["id"].transform("min")
         out["stop"] = out["begin"] + out["context"].str.len()
         yield out.assign(context=out["context"].where(~settled, None))
 
@@ -164,9 +164,11 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _repeats_in(rows: pd.DataFrame) -> pd.DataFrame:
-    kinds = rows.groupby(["anchor", "context"], sort=False)["id"].min().reset_index()
+    rows = rows.assign(key=list(map(hash, rows["context"]))).sort_values("id", kind="stable")
+    kinds = rows.drop_duplicates(["anchor", "key"])[["anchor", "key", "id", "context"]].reset_index(drop=True)
     alike = ~kinds["anchor"].duplicated(keep=False)
-    rows = rows.merge(kinds.assign(kind=np.arange(len(kinds)), alike=alike).rename(columns={"id": "owner"}), on=["anchor", "context"])
+    found = kinds.drop(columns="context").assign(kind=np.arange(len(kinds)), alike=alike).rename(columns={"id": "owner"})
+    rows = rows.merge(found, on=["anchor", "key"])
     whole = rows[rows["alike"] & (rows["id"] > rows["owner"])]
     out = [whole[["id", "text_hash", "begin", "stop"]]]
     mixed = kinds[~alike]
