@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from questflow.llm.storage import stored
 
@@ -111,24 +110,23 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_task: in
 
     ``pieces`` needs a column ``length`` from 1 to ``capacity``; its other columns are kept as
     they are.  Equal rows are packed one by one.  The pieces are stored first, so that counting
-    and packing read the same rows.
+    and packing read the same rows.  Only numbered lengths go through the packing tasks, so
+    their memory doesn't grow with what else a piece holds.
     """
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     tasks = max(1, math.ceil(pieces.count() / pieces_per_task))
-    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if parts := list(batches):
             rows = pd.concat(parts, ignore_index=True)
             order = np.argsort(-rows["length"].to_numpy(), kind="stable")
             bins, offsets = best_fit(rows["length"].to_numpy()[order], capacity)
-            rows = rows.iloc[order]
-            yield rows.assign(sequence_id=(TaskContext.get().partitionId() << 40) + bins, offset=offsets)
+            yield pd.DataFrame({"_row": rows["_row"].to_numpy()[order], "sequence_id": (TaskContext.get().partitionId() << 40) + bins, "offset": offsets})
 
-    return pieces.repartition(tasks).mapInPandas(fill, schema)
+    places = pieces.select("_row", "length").repartition(tasks).mapInPandas(fill, "_row long, sequence_id long, offset long")
+    return pieces.join(places, "_row").drop("_row")
 
 
 def packed_documents(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where every piece of every document lies, with the CRC-32 of its token ids."""
-    pieces = token_pieces(docs, ranks_path, capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """Every piece of every document with its token ids and its place in a sequence."""
+    return pack(token_pieces(docs, ranks_path, capacity), capacity)
