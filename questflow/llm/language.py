@@ -196,6 +196,14 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that have no language: null, or without any letter."""
+    """``docs`` without the texts that are null or have no letter; a null ``lang`` is filled in.
+
+    The missing languages are learned from the labelled rows.  Without any they stay null.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     trees = learned_trees(docs, F.lit(True))
-    return docs.where(identify(docs, trees)["lang"] != UNKNOWN) if trees else docs.limit(0)
+    if not trees:
+        return lettered
+    # Labelled texts are hidden from the prediction, which would cost as much for them.
+    asked = lettered.withColumn("_unlabelled", F.when(F.col("lang").isNull(), F.col("text")))
+    return asked.withColumn("lang", F.coalesce("lang", identify(asked, trees, "_unlabelled")["lang"])).drop("_unlabelled")
