@@ -1,7 +1,7 @@
-"""Benchmark decontamination: rare word n-grams find the places, Smith-Waterman scores them.
+"""Benchmark decontamination: shared word n-grams find the places, Smith-Waterman scores them.
 
-Every test item is covered by seeds, the rarest n-gram of each few consecutive ones, counted
-over the whole corpus.  A training document that holds a seed is aligned with the item around
+Every n-gram of a test item that the corpus holds is a seed; only of very frequent ones, the
+rarest of each few consecutive ones stands for the others.  A training document that holds a seed is aligned with the item around
 it.  The local alignment tolerates replaced, missing and added words, so edited copies score
 close to verbatim ones, while a shared turn of phrase stays far below.
 """
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from questflow.llm.storage import stored
 
 SEED_WORDS = 4
-#: Of so many consecutive n-grams the rarest is a seed.
-SEED_EVERY = 3
+#: An n-gram that occurs more often in the corpus is a seed only if it is the rarest such one of ``SEED_EVERY``.
+FREQUENT, SEED_EVERY = 10_000, 3
 #: Share of the item's best possible score that marks a document as contaminated.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -95,12 +95,16 @@ def gram_counts(coded: DataFrame, keys: np.ndarray) -> dict[int, int]:
 
 
 def seeds(items: list[np.ndarray], counts: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
-    """The items and places of each seed: of any ``SEED_EVERY`` consecutive n-grams, the rarest."""
+    """The items and places of each seed: every n-gram that occurs, and the rarest few of the frequent ones."""
     chosen: dict[int, set[tuple[int, int]]] = defaultdict(set)
     for item, codes in enumerate(items):
         own = gram_keys(codes).tolist()
+        n = [counts.get(gram, 0) for gram in own]
+        picked = {at for at in range(len(own)) if 0 < n[at] <= FREQUENT}
         for k in range(max(1, len(own) - SEED_EVERY + 1)):
-            at = min(range(k, min(k + SEED_EVERY, len(own))), key=lambda j: (counts.get(own[j], 0), own[j], j))
+            if frequent := [at for at in range(k, min(k + SEED_EVERY, len(own))) if n[at] > FREQUENT]:
+                picked.add(min(frequent, key=lambda at: (n[at], own[at], at)))
+        for at in picked:
             chosen[own[at]].add((item, at))
     return {gram: sorted(places) for gram, places in chosen.items()}
 
@@ -126,11 +130,11 @@ def align(passages: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
-def places(codes: np.ndarray, index: dict[int, list[tuple[int, int]]], rare: np.ndarray, lengths: list[int]) -> dict[int, list[tuple[int, int]]]:
+def places(codes: np.ndarray, index: dict[int, list[tuple[int, int]]], sown: np.ndarray, lengths: list[int]) -> dict[int, list[tuple[int, int]]]:
     """Stretches of a document, by item, that a seed says may hold the item; overlapping ones are joined."""
     spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
     keys = gram_keys(codes)
-    for at in among(keys, rare).tolist():
+    for at in among(keys, sown).tolist():
         for item, own in index[int(keys[at])]:
             slack = lengths[item] // 4 + 2
             begin, stop = max(0, at - own - slack), min(len(codes), at - own + lengths[item] + slack)
@@ -165,14 +169,14 @@ def _pass(docs: DataFrame, numbered: list[tuple[int, list[str]]], least_score: f
     keys = np.unique(np.concatenate([gram_keys(item) for item in items]))
     coded = stored(coded_documents(docs, vocabulary, keys), "coded")
     index = seeds(items, gram_counts(coded, keys))
-    rare = np.array(sorted(index), dtype=np.uint64)
+    sown = np.array(sorted(index), dtype=np.uint64)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             waiting = defaultdict(list)
             for row, data in enumerate(batch["codes"]):
                 codes = np.frombuffer(data, np.int32)
-                for item, spans in places(codes, index, rare, lengths).items():
+                for item, spans in places(codes, index, sown, lengths).items():
                     waiting[item] += [(row, begin, codes[begin:stop]) for begin, stop in spans]
             hits: dict[tuple[int, int], tuple[float, int, int]] = {}
             for item, spans in waiting.items():
