@@ -29,12 +29,17 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 #: Test items that one pass over the corpus carries to every task.
 ITEMS_PER_PASS = 10_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_WORD = re.compile(r"[^\W_]+")
+#: Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[^\W_]")
 MATCH_SCHEMA = "doc_id long, item_id long, score double, start_word int, end_word int, text_hash long"
 
 
 def words(text: str | None) -> list[str]:
-    """Lower-case words; punctuation and underscores separate them."""
+    """Lower-case words; punctuation and underscores separate them.
+
+    In scripts without spaces each character is a word.
+    """
     return _WORD.findall((text or "").lower())
 
 
@@ -45,11 +50,11 @@ class _Numbers(dict):
         return -1
 
 
-def gram_keys(codes: np.ndarray) -> np.ndarray:
-    """A number for the n-gram that starts at each word number; 0 where a word is unknown (-1)."""
-    n = max(0, len(codes) - SEED_WORDS + 1)
+def gram_keys(codes: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
+    """A number for the n-gram of ``size`` words that starts at each word number; 0 where a word is unknown (-1)."""
+    n = max(0, len(codes) - size + 1)
     keys, known = np.zeros(n, np.uint64), np.ones(n, bool)
-    for k in range(SEED_WORDS):
+    for k in range(size):
         part = codes[k : k + n]
         keys = keys * _FACTOR + part.astype(np.uint64) + np.uint64(1)
         known &= part >= 0
@@ -58,14 +63,16 @@ def gram_keys(codes: np.ndarray) -> np.ndarray:
 
 def among(grams: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Places in ``grams`` whose key is in the sorted array ``keys``."""
-    at = np.flatnonzero(grams)
+    at = np.flatnonzero(grams) if len(keys) else np.zeros(0, np.int64)
+    if not len(at):
+        return at
     return at[keys[np.searchsorted(keys, grams[at]).clip(max=len(keys) - 1)] == grams[at]]
 
 
-def coded_documents(docs: DataFrame, vocabulary: dict[str, int], keys: np.ndarray) -> DataFrame:
+def coded_documents(docs: DataFrame, vocabulary: dict[str, int], keys: dict[int, np.ndarray]) -> DataFrame:
     """``doc_id, text_hash, codes`` of the documents that share an n-gram with the test items.
 
-    ``codes`` holds a 32-bit number for every word, -1 for words that no item has.
+    ``keys`` has the sorted n-grams by their number of words.  ``codes`` holds a 32-bit number for every word, -1 for words that no item has.
     """
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,7 +81,7 @@ def coded_documents(docs: DataFrame, vocabulary: dict[str, int], keys: np.ndarra
             for start in range(0, len(batch), 256):
                 part = batch.iloc[start : start + 256]
                 coded = [np.fromiter(map(number, words(text)), np.int32) for text in part["text"]]
-                shared = [len(among(gram_keys(codes), keys)) > 0 for codes in coded]
+                shared = [any(len(among(gram_keys(codes, size), own)) for size, own in keys.items()) for codes in coded]
                 yield part.loc[shared, ["doc_id", "text_hash"]].assign(codes=[c.tobytes() for c, hit in zip(coded, shared) if hit])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
@@ -150,13 +157,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     One row per document and item, with the best alignment; the score is its share of the
     item's own length, 1 for a verbatim copy.  The benchmark is taken in blocks of a bounded
     number of items, each held against every document.  Null and wordless texts match nothing,
-    items with a null id or fewer than
-    ``SEED_WORDS`` words are left out, and of an id's several texts each counts.
+    items with a null id are left out, and of an id's several texts each counts.  Items of fewer
+    than ``SEED_WORDS`` words are found by all their words in a row, and never edited: one of a
+    single word is in every document that has the word.
     """
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct().orderBy("item_id", "text")
     items = ((row["item_id"], words(row["text"])) for row in rows.toLocalIterator())
     found = docs.sparkSession.createDataFrame([], MATCH_SCHEMA)
-    while block := list(islice((x for x in items if len(x[1]) >= SEED_WORDS), ITEMS_PER_PASS)):
+    while block := list(islice((x for x in items if x[1]), ITEMS_PER_PASS)):
         found = found.union(_pass(docs, block, least_score))
     return found
 
@@ -166,19 +174,29 @@ def _pass(docs: DataFrame, numbered: list[tuple[int, list[str]]], least_score: f
     vocabulary = {word: k for k, word in enumerate(sorted({w for _, found in numbered for w in found}))}
     items = [np.array([vocabulary[w] for w in found], dtype=np.int32) for _, found in numbered]
     lengths = [len(item) for item in items]
-    keys = np.unique(np.concatenate([gram_keys(item) for item in items]))
+    sizes = [min(n, SEED_WORDS) for n in lengths]
+    keys = {size: np.unique(np.concatenate([gram_keys(item, size) for item, n in zip(items, sizes) if n == size])) for size in sorted(set(sizes))}
     coded = stored(coded_documents(docs, vocabulary, keys), "coded")
-    index = seeds(items, gram_counts(coded, keys))
+    index = seeds(items, gram_counts(coded, keys[SEED_WORDS]) if SEED_WORDS in keys else {})
+    short: dict[tuple[int, int], list[int]] = defaultdict(list)
+    for item, n in enumerate(lengths):
+        if n < SEED_WORDS:
+            short[n, int(gram_keys(items[item], n)[0])].append(item)
     sown = np.array(sorted(index), dtype=np.uint64)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             waiting = defaultdict(list)
+            hits: dict[tuple[int, int], tuple[float, int, int]] = {}
             for row, data in enumerate(batch["codes"]):
                 codes = np.frombuffer(data, np.int32)
                 for item, spans in places(codes, index, sown, lengths).items():
                     waiting[item] += [(row, begin, codes[begin:stop]) for begin, stop in spans]
-            hits: dict[tuple[int, int], tuple[float, int, int]] = {}
+                for size in keys.keys() - {SEED_WORDS}:
+                    grams = gram_keys(codes, size)
+                    for at in among(grams, keys[size]).tolist():
+                        for item in short[size, int(grams[at])]:
+                            hits.setdefault((row, ids[item]), (1.0, at, at + size))
             for item, spans in waiting.items():
                 for k in range(0, len(spans), 1024):
                     part = spans[k : k + 1024]
