@@ -7,12 +7,15 @@ near too, and better ones replace the worst, until the lists hardly change.  An
 sample of vectors with all others; while too many links are missing, further projections are
 added.  Links are the list entries that reach the threshold.
 
-A list that is full of links may hide more.  Such lists are enlarged to the whole component:
-its vectors are compared in blocks that only count links, so no list of pairs is built.
+A list that is full of links may hide more, to its own component and to others.  So the vectors
+with such lists are held against those of every other component that is near enough for a link,
+and components that have one are joined.  Then the vectors of a component with full lists are compared
+in blocks that only count links, so no list of pairs is built.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +33,8 @@ LIST_SIZE = 12
 PROJECTION_BITS, ORDERS = 24, 12
 #: Vectors compared with each other at once.
 BLOCK = 512
+#: Balls around vectors whose distances are compared at once.
+BALLS = 2_048
 ROUNDS = 6
 #: Rounds end when fewer than this share of the entries are new.
 LEAST_CHANGE = 0.01
@@ -115,7 +120,8 @@ def descend(lists: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
 def recall(lists: DataFrame, nodes: DataFrame, size: int, cosine: float) -> float:
     """Share of the true links of a bounded sample of vectors that the lists hold.
 
-    A full list counts as complete when all of it are links, as it will be enlarged.
+    A full list counts as complete when all of it are links, as its vector is
+    then compared with all that it could still link with.
     """
     sample = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").toPandas()
     if sample.empty:
@@ -152,6 +158,57 @@ def neighbour_lists(nodes: DataFrame, size: int, cosine: float = COSINE) -> Data
     return lists
 
 
+def links_between(members: DataFrame, size: int, cosine: float) -> DataFrame:
+    """``node, other``: a link between any two groups of ``members`` (``group, node, vector``) that have one.
+
+    Each group is cut into blocks, and each block lies in a ball around its mean direction.  Only
+    blocks whose balls are near enough for a link are compared vector by vector.
+    """
+    sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    placed = stored(members.join(sizes, "group").select("group", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "vector"), "full")
+
+    def ball(rows: pd.DataFrame) -> pd.DataFrame:
+        units = unit_rows(rows["vector"], size)
+        centre = units.sum(axis=0)
+        length = np.linalg.norm(centre)
+        centre = centre / length if length > 1e-6 else units[0]
+        radius = np.arccos(np.clip(units @ centre, -1, 1)).max()
+        return pd.DataFrame({"group": rows["group"].iloc[:1], "block": rows["block"].iloc[:1], "centre": [centre], "radius": [radius]})
+
+    balls = stored(placed.groupBy("group", "block").applyInPandas(ball, "group long, block long, centre array<double>, radius double"), "balls")
+    parts = max(1, math.ceil(balls.count() / BALLS))
+    dealt = balls.withColumn("part", F.pmod(F.xxhash64("group", "block"), F.lit(parts)))
+    everyone = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>"))
+    asked = dealt.withColumn("against", everyone).withColumn("asks", F.lit(True))
+    others = dealt.withColumnRenamed("part", "against").withColumn("part", everyone).withColumn("asks", F.lit(False))
+
+    def near(rows: pd.DataFrame) -> pd.DataFrame:
+        own, other = rows[rows["asks"]], rows[~rows["asks"]]
+        if own.empty or other.empty:
+            return pd.DataFrame({"group_a": [], "block_a": [], "group_b": [], "block_b": []})
+        apart = np.arccos(np.clip(np.stack(own["centre"]) @ np.stack(other["centre"]).T, -1, 1))
+        reach = own["radius"].to_numpy()[:, None] + other["radius"].to_numpy() + math.acos(cosine) + 1e-6
+        a, b = np.nonzero((apart <= reach) & (own["group"].to_numpy()[:, None] < other["group"].to_numpy()))
+        sides = {"a": own.iloc[a], "b": other.iloc[b]}
+        return pd.DataFrame({f"{name}_{side}": part[name].to_numpy() for side, part in sides.items() for name in ("group", "block")})
+
+    keys = ["group_a", "block_a", "group_b", "block_b"]
+    pairs = stored(asked.unionByName(others).groupBy("part", "against").applyInPandas(near, ", ".join(f"{key} long" for key in keys)), "near-balls")
+
+    def first_link(rows: pd.DataFrame) -> pd.DataFrame:
+        own, other = rows[rows["asks"]], rows[~rows["asks"]]
+        cosines = unit_rows(own["vector"], size) @ unit_rows(other["vector"], size).T
+        a, b = np.unravel_index(cosines.argmax(), cosines.shape)
+        found = slice(0, int(cosines[a, b] >= cosine))
+        return pd.DataFrame({"node": own["node"].iloc[[a]][found].to_numpy(), "other": other["node"].iloc[[b]][found].to_numpy()})
+
+    sides = [
+        pairs.join(placed.withColumnsRenamed({"group": f"group_{side}", "block": f"block_{side}"}), [f"group_{side}", f"block_{side}"]).select(*keys, "node", "vector", F.lit(side == "a").alias("asks"))
+        for side in "ab"
+    ]
+    return sides[0].union(sides[1]).groupBy(*keys).applyInPandas(first_link, "node long, other long")
+
+
 def _block_counts(members: DataFrame, size: int, cosine: float) -> DataFrame:
     """Links of each member (``group, node, copies, vector``) within its group, counted in blocks."""
     sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -185,6 +242,10 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", column: str = "e
     groups = stored(connected_components(links, "node", "other").withColumnRenamed("component", "group"), "groups")
 
     full = links.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LIST_SIZE).select("node")
+    hidden = stored(links_between(groups.join(full, "node").join(nodes, "node").select("group", "node", "vector"), size, cosine), "hidden-links")
+    if not hidden.isEmpty():
+        joined = connected_components(links.select("node", "other").union(hidden), "node", "other")
+        groups = stored(joined.withColumnRenamed("component", "group"), "groups")
     enlarged = groups.join(groups.join(full, "node", "left_semi").select("group").distinct(), "group", "left_semi")
     members = enlarged.join(nodes.select("node", "copies", "vector"), "node").select("group", "node", "copies", "vector")
     either = links.select("node", "other").union(links.select("other", "node")).distinct().join(enlarged, "node", "left_anti")

@@ -95,3 +95,14 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(len(vectors), len(rows)))
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found.values())
     assert neighbours.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_links_between_dense_groups_are_found(spark):
+    """Members have a cosine of 0.97 within a group; the first two groups link at 0.91, the third with neither."""
+    centres = np.zeros((3, 63))
+    centres[0, 0] = centres[2, 2] = 1
+    centres[1, :2] = 0.91 / 0.97, np.sqrt(1 - (0.91 / 0.97) ** 2)
+    vectors = np.sqrt(0.97) * np.repeat(centres, 20, axis=0) + np.sqrt(0.03) * np.eye(60, 63, 3)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.near_duplicates(rows).collect()}
+    assert found == {k: (39, 0) if k < 40 else (19, 40) for k in range(60)}
