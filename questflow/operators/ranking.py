@@ -2,11 +2,10 @@
 
 ``Window.partitionBy(group).orderBy(...)`` puts every row of a group in one task; a group
 that holds a third of a large table would not fit.  Here the rows are sorted globally
-(range partitioning spreads even one hot group over many tasks), each row gets
-``monotonically_increasing_id`` (partition id in the high bits, position in the partition in
-the low bits), and per (group, partition) block sizes give each block's offset.  The block
-table has at most (partitions + groups) rows, so broadcasting it is safe for the few
-groups this operator is used with (classes, column names).
+(range partitioning spreads even one hot group over many tasks), each row keeps its
+partition and a number that rises within it, and per (group, partition) block sizes give
+each block's offset.  The block table has at most (partitions + groups) rows; it is
+broadcast only if its counted size allows it.
 """
 
 from __future__ import annotations
@@ -16,14 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from questflow.operators.joins import checked_small
 from questflow.session import fresh_path
 
-_LOCAL_BITS = 33
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
 
 def rank_within_groups(
     df: DataFrame,
@@ -40,13 +34,7 @@ def rank_within_groups(
     ids read one materialised copy and task retries never recompute the sort.
     """
     ordered = df.orderBy(*[F.col(c) for c in group_cols], *order_cols)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumns(
-        {
-            "_pid": F.shiftright(F.col("_mid"), _LOCAL_BITS),
-            "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-        }
-    ).drop("_mid")
+    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_local": F.monotonically_increasing_id()})
     spark = df.sparkSession
     stored = fresh_path(spark, "ranked")
     tagged.write.parquet(stored)
@@ -70,7 +58,7 @@ def rank_within_groups(
         lambda a, b: a & b,
         [tagged[c].eqNullSafe(blocks[f"_g_{c}"]) for c in group_cols] + [tagged["_pid"] == blocks["_g_pid"]],
     )
-    joined = tagged.join(F.broadcast(blocks), cond, "inner")
+    joined = tagged.join(checked_small(blocks), cond, "inner")
     ranked = joined.withColumn(rank_col, F.col("_offset") + F.col("_local") - F.col("_first"))
     drop = ["_pid", "_local", "_offset", "_first", "_g_pid"] + [f"_g_{c}" for c in group_cols]
     return ranked.drop(*drop)
