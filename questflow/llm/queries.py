@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questflow.llm import decontamination, language, lines, neighbours, packing, sharding, simhash, substrings, toxicity, warc
+from questflow.llm import decontamination, language, lines, merkle, neighbours, packing, phrases, sharding, simhash, substrings, toxicity, url_filter, warc
 from questflow.session import fresh_path, read_table
 
 
@@ -70,3 +70,52 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, and what a check of it says after some documents were altered.
+
+    A tree per language, and one over the languages.  Documents whose id has a CRC-32 that 7 divides
+    are checked with one character more than they have; all others must verify.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+
+    def digest(n_chars: Column) -> Column:
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    rows = docs.select(
+        F.col("lang").alias("tree"),
+        "doc_id",
+        digest(F.col("n_chars")).alias("digest"),
+        F.when(altered, digest(F.col("n_chars") + 1)).alias("altered"),
+    )
+    proved = merkle.manifest(rows, "doc_id")
+    subroot = merkle.folded(F.coalesce("altered", "digest"), F.col("index"), F.col("siblings"))
+    folded = proved.withColumn("folded_root", merkle.folded(subroot, F.col("top_index"), F.col("top_siblings")))
+    proof = F.sha2(F.concat_ws("", "siblings", "top_siblings"), 256)
+    return folded.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", proof.alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+# Which pages a crawl may keep: the longest rule that fits a URL decides.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path, fitting rule and verdict."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge(pages, "url", rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
