@@ -13,7 +13,7 @@ exactly, so its size bounds memory and doesn't touch results either.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
@@ -29,6 +29,8 @@ from questflow.llm.storage import stored
 # Documents that the sample takes on average, and its largest share of the corpus.
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_SHARE = 0.1
+# What the sample must hold this often is proposed; a phrase seen once says little.
+SAMPLE_COUNT = 2
 # Size limit of the filter of proposals: 64 MB.
 MOST_FILTER_BITS = 1 << 29
 
@@ -36,7 +38,7 @@ MOST_FILTER_BITS = 1 << 29
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(ascii_uppercase.encode() + b"\t" + _PIECE_ENDS, ascii_lowercase.encode() + b" " + b"\n" * len(_PIECE_ENDS))
 # Words that are counted together before a task passes its counts on.
-_CHUNK_WORDS = 1 << 22
+_CHUNK_WORDS = 1 << 20
 
 _COUNTS = "lang string, phrase binary, words int, proposed boolean, n long"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -155,14 +157,15 @@ def _sample_phrases(docs: DataFrame) -> DataFrame:
 
     def seen(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            phrases = set()
+            phrases = Counter()
             for lang, text in zip(batch["lang"], batch["text"]):
                 tokens = list(_tokens(text))
                 phrases.update((lang, t) for t in tokens if t != b"\n")
                 phrases.update((lang, a + b" " + b) for a, b in zip(tokens, tokens[1:]) if a != b"\n" and b != b"\n")
-            yield pd.DataFrame(list(phrases), columns=["lang", "phrase"])
+            yield pd.DataFrame([(*key, n) for key, n in phrases.items()], columns=["lang", "phrase", "n"])
 
-    return stored(drawn.mapInPandas(seen, "lang string, phrase binary").distinct(), "sample-phrases")
+    counts = drawn.mapInPandas(seen, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return stored(counts.where(F.col("n") >= SAMPLE_COUNT), "sample-phrases")
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
