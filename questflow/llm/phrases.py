@@ -19,6 +19,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,70 +40,73 @@ MOST_FILTER_BITS = 1 << 29
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(ascii_uppercase.encode() + b"\t" + _PIECE_ENDS, ascii_lowercase.encode() + b" " + b"\n" * len(_PIECE_ENDS))
 # Words that are counted together before a task passes its counts on.
-_CHUNK_WORDS = 1 << 20
+_CHUNK_WORDS = 1 << 19
 
 _COUNTS = "lang string, phrase binary, words int, proposed boolean, n long"
+_ARROW = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("words", pa.int32()), ("proposed", pa.bool_()), ("n", pa.int64())])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _tokens(text: bytes) -> Iterator[bytes]:
-    """The words of a text, with a line feed after each piece."""
-    yield from filter(None, text.translate(_CLEAN).replace(b"\n", b" \n ").split(b" "))
-    yield b"\n"
+def _tokens(text: bytes) -> list[bytes]:
+    """The words of a text and a line feed after each piece, with empty strings between."""
+    return (text.translate(_CLEAN).replace(b"\n", b" \n ") + b" \n").split(b" ")
 
 
 class _Chunk:
-    """Text of one language as numbers: 0 ends a piece, the others are words."""
+    """Text of one language as numbers: 0 ends a piece, 1 is nothing, the others are words."""
 
     def __init__(self, lang: str) -> None:
         self.lang = lang
         self.numbers: defaultdict[bytes, int] = defaultdict()
         self.numbers.default_factory = self.numbers.__len__
-        self.numbers[b"\n"] = 0
+        self.numbers.update({b"\n": 0, b"": 1})
         self.texts: list[np.ndarray] = []
-        self.size = 0
 
-    def add(self, text: bytes) -> None:
-        codes = np.fromiter(map(self.numbers.__getitem__, _tokens(text)), np.int64)
-        self.texts.append(codes)
-        self.size += len(codes)
+    def add(self, text: bytes) -> int:
+        tokens = _tokens(text)
+        codes = np.fromiter(map(self.numbers.__getitem__, tokens), np.int64, len(tokens))
+        self.texts.append(codes[codes != 1])
+        return len(self.texts[-1])
 
-    def counts(self, proposals: list[bloom.Bloom], earlier: list[bloom.Bloom]) -> Iterator[pd.DataFrame]:
+    def counts(self, proposals: list[bloom.Bloom], earlier: list[bloom.Bloom]) -> Iterator[pa.RecordBatch]:
         """Occurrences of what ``proposals`` cover and ``earlier``, a part of them, don't."""
-        codes, words = np.concatenate(self.texts), list(self.numbers)
-        seed = xxhash.xxh32_intdigest(self.lang.encode())
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
+        codes, words = np.concatenate(self.texts), pa.array(self.numbers, pa.binary())
+        size, seed = len(words), xxhash.xxh32_intdigest(self.lang.encode())
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.numbers), np.uint64, size)
         known = _held(proposals, hashes)
         if not earlier:
-            times = np.bincount(codes, minlength=len(words))
-            yield self._rows(words[1:], 1, known[1:], times[1:])
-            yield self._rows([None], 0, [True], [times[1:].sum()])
+            times = np.bincount(codes, minlength=size)
+            yield self._rows(words[2:], 1, known[2:], times[2:])
+            yield self._rows(pa.nulls(1, pa.binary()), 0, np.array([True]), times[2:].sum(keepdims=True))
         before = _held(earlier, hashes)
         known[0] = before[0] = False
 
-        left, right = codes[:-1], codes[1:]
-        at = np.flatnonzero(known[left] & known[right])
-        pairs, pair_of, times = np.unique(left[at] * len(words) + right[at], return_inverse=True, return_counts=True)
-        first, second = pairs // len(words), pairs % len(words)
+        at = np.flatnonzero(known[codes[:-1]] & known[codes[1:]])
+        pairs, pair_of, times = np.unique(codes[at] * size + codes[at + 1], return_inverse=True, return_counts=True)
+        first, second = pairs // size, pairs % size
         pair_hashes = (hashes[first] * _MIX) ^ (hashes[second] + _MIX)
         pair_known = _held(proposals, pair_hashes)
-        new = ~(before[first] & before[second])
-        yield self._rows([words[a] + b" " + words[b] for a, b in zip(first[new], second[new])], 2, pair_known[new], times[new])
+        old = before[first] & before[second]
+        yield self._rows(_joined(words, first[~old], second[~old]), 2, pair_known[~old], times[~old])
 
-        # Triples start at a known pair whose second word starts another one.
+        # A triple is a known pair whose second word starts another one.
         place = np.full(len(codes), -1)
         place[at] = pair_of
         start = np.flatnonzero((place[:-1] >= 0) & (place[1:] >= 0))
-        start = start[pair_known[place[start]] & pair_known[place[start + 1]]]
-        triples, one, times = np.unique(place[start] * len(words) + codes[start + 2], return_index=True, return_counts=True)
-        pair_before = _held(earlier, pair_hashes) & ~new
-        where = start[one]
-        new = ~(pair_before[place[where]] & pair_before[place[where + 1]])
-        where = where[new]
-        yield self._rows([b" ".join((words[a], words[b], words[c])) for a, b, c in zip(codes[where], codes[where + 1], codes[where + 2])], 3, True, times[new])
+        old &= _held(earlier, pair_hashes)
+        one, two = place[start], place[start + 1]
+        start = start[pair_known[one] & pair_known[two] & ~(old[one] & old[two])]
+        triples, times = np.unique(place[start] * size + codes[start + 2], return_counts=True)
+        pair = triples // size
+        yield self._rows(_joined(words, first[pair], second[pair], triples % size), 3, np.ones(len(triples), bool), times)
 
-    def _rows(self, phrases: list, words: int, proposed, times) -> pd.DataFrame:
-        return pd.DataFrame({"lang": self.lang, "phrase": phrases, "words": words, "proposed": proposed, "n": times})
+    def _rows(self, phrases: pa.Array, words: int, proposed: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        langs, sizes = pa.repeat(self.lang, len(phrases)), pa.repeat(pa.scalar(words, pa.int32()), len(phrases))
+        return pa.RecordBatch.from_arrays([langs, phrases, sizes, pa.array(proposed), pa.array(times, pa.int64())], schema=_ARROW)
+
+
+def _joined(words: pa.Array, *places: np.ndarray) -> pa.Array:
+    return pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in places], b" ")
 
 
 def _held(filters: list[bloom.Bloom], hashes: np.ndarray) -> np.ndarray:
@@ -131,14 +136,14 @@ def _proposal_filter(phrases: DataFrame) -> bloom.Bloom:
 def _count(docs: DataFrame, proposals: list[bloom.Bloom], earlier: list[bloom.Bloom]) -> DataFrame:
     filters = docs.sparkSession.sparkContext.broadcast((proposals, earlier))
 
-    def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks: dict[str, _Chunk] = {}
         size = 0
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                chunk = chunks.setdefault(lang, _Chunk(lang))
-                chunk.add(text)
-                size += len(chunk.texts[-1])
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                if lang not in chunks:
+                    chunks[lang] = _Chunk(lang)
+                size += chunks[lang].add(text.as_py())
                 if size >= _CHUNK_WORDS:
                     for chunk in chunks.values():
                         yield from chunk.counts(*filters.value)
@@ -146,7 +151,7 @@ def _count(docs: DataFrame, proposals: list[bloom.Bloom], earlier: list[bloom.Bl
         for chunk in chunks.values():
             yield from chunk.counts(*filters.value)
 
-    found = docs.mapInPandas(counted, _COUNTS)
+    found = docs.mapInArrow(counted, _COUNTS)
     return found.groupBy("lang", "phrase", "words").agg(F.max("proposed").alias("proposed"), F.sum("n").alias("n"))
 
 
@@ -159,7 +164,7 @@ def _sample_phrases(docs: DataFrame) -> DataFrame:
         for batch in batches:
             phrases = Counter()
             for lang, text in zip(batch["lang"], batch["text"]):
-                tokens = list(_tokens(text))
+                tokens = [t for t in _tokens(text) if t]
                 phrases.update((lang, t) for t in tokens if t != b"\n")
                 phrases.update((lang, a + b" " + b) for a, b in zip(tokens, tokens[1:]) if a != b"\n" and b != b"\n")
             yield pd.DataFrame([(*key, n) for key, n in phrases.items()], columns=["lang", "phrase", "n"])
