@@ -13,7 +13,7 @@ exactly, so its size bounds memory and doesn't touch results either.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
@@ -40,7 +40,7 @@ MOST_FILTER_BITS = 1 << 29
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(ascii_uppercase.encode() + b"\t" + _PIECE_ENDS, ascii_lowercase.encode() + b" " + b"\n" * len(_PIECE_ENDS))
 # Words that are counted together before a task passes its counts on.
-_CHUNK_WORDS = 1 << 19
+_CHUNK_WORDS = 1 << 18
 
 _COUNTS = "lang string, phrase binary, words int, proposed boolean, n long"
 _ARROW = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("words", pa.int32()), ("proposed", pa.bool_()), ("n", pa.int64())])
@@ -68,8 +68,11 @@ class _Chunk:
         self.texts.append(codes[codes != 1])
         return len(self.texts[-1])
 
-    def counts(self, proposals: list[bloom.Bloom], earlier: list[bloom.Bloom]) -> Iterator[pa.RecordBatch]:
-        """Occurrences of what ``proposals`` cover and ``earlier``, a part of them, don't."""
+    def counts(self, proposals: list[bloom.Bloom] | None, earlier: list[bloom.Bloom]) -> Iterator[pa.RecordBatch]:
+        """Occurrences of what ``proposals`` cover and ``earlier``, a part of them, don't.
+
+        Without proposals all words and pairs are counted, and no triples.
+        """
         codes, words = np.concatenate(self.texts), pa.array(self.numbers, pa.binary())
         size, seed = len(words), xxhash.xxh32_intdigest(self.lang.encode())
         hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.numbers), np.uint64, size)
@@ -88,6 +91,8 @@ class _Chunk:
         pair_known = _held(proposals, pair_hashes)
         old = before[first] & before[second]
         yield self._rows(_joined(words, first[~old], second[~old]), 2, pair_known[~old], times[~old])
+        if proposals is None:
+            return
 
         # A triple is a known pair whose second word starts another one.
         place = np.full(len(codes), -1)
@@ -109,9 +114,9 @@ def _joined(words: pa.Array, *places: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in places], b" ")
 
 
-def _held(filters: list[bloom.Bloom], hashes: np.ndarray) -> np.ndarray:
-    held = np.zeros(len(hashes), bool)
-    for one in filters:
+def _held(filters: list[bloom.Bloom] | None, hashes: np.ndarray) -> np.ndarray:
+    held = np.full(len(hashes), filters is None)
+    for one in filters or []:
         held |= one.holds(hashes)
     return held
 
@@ -133,7 +138,7 @@ def _proposal_filter(phrases: DataFrame) -> bloom.Bloom:
     return bloom.build(phrases.select("lang", "phrase").mapInPandas(hashed, "hash long"), phrases.count(), 0.01, MOST_FILTER_BITS)
 
 
-def _count(docs: DataFrame, proposals: list[bloom.Bloom], earlier: list[bloom.Bloom]) -> DataFrame:
+def _count(docs: DataFrame, proposals: list[bloom.Bloom] | None, earlier: list[bloom.Bloom]) -> DataFrame:
     filters = docs.sparkSession.sparkContext.broadcast((proposals, earlier))
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,17 +165,7 @@ def _sample_phrases(docs: DataFrame) -> DataFrame:
     share = min(SAMPLE_SHARE, SAMPLE_DOCUMENTS / max(docs.count(), 1))
     drawn = docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1_000_000)) < int(share * 1_000_000))
 
-    def seen(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            phrases = Counter()
-            for lang, text in zip(batch["lang"], batch["text"]):
-                tokens = [t for t in _tokens(text) if t]
-                phrases.update((lang, t) for t in tokens if t != b"\n")
-                phrases.update((lang, a + b" " + b) for a, b in zip(tokens, tokens[1:]) if a != b"\n" and b != b"\n")
-            yield pd.DataFrame([(*key, n) for key, n in phrases.items()], columns=["lang", "phrase", "n"])
-
-    counts = drawn.mapInPandas(seen, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return stored(counts.where(F.col("n") >= SAMPLE_COUNT), "sample-phrases")
+    return stored(_count(drawn, None, []).where((F.col("n") >= SAMPLE_COUNT) & (F.col("words") > 0)), "sample-phrases")
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
