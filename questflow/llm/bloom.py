@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil, log
 
@@ -35,26 +35,25 @@ def _places(hashes: np.ndarray, bits: int, probes: int) -> Iterator[np.ndarray]:
         yield (x ^ (x >> np.uint64(33))) % np.uint64(bits)
 
 
-def build(hashes: DataFrame, keys: int, rate: float, most_bits: int | None = None) -> Bloom:
-    """A filter of the one column of ``hashes`` (long), for ``keys`` keys at a rate of false hits.
+def build(rows: DataFrame, hashed: Callable[[pd.DataFrame], np.ndarray], rate: float, most_bits: int | None = None) -> Bloom:
+    """A filter of the rows' hashes, which ``hashed`` computes for a batch, at a rate of false hits.
 
     ``most_bits`` bounds its size at the price of more false hits.  Each task sets bits of its
     own; Spark merges them word by word, and the driver receives the filter alone.
     """
-    bits = 64 * max(1, ceil(max(keys, 1) * -log(rate) / log(2) ** 2 / 64))
-    bits = min(bits, most_bits or bits)
-    probes = max(1, round(bits / max(keys, 1) * log(2))) if most_bits is None else max(1, min(round(-log(rate, 2)), round(bits / max(keys, 1) * log(2))))
-    name = hashes.columns[0]
+    keys = max(rows.count(), 1)
+    bits = min(64 * ceil(keys * -log(rate) / log(2) ** 2 / 64), most_bits or 1 << 62)
+    probes = max(1, round(bits / keys * log(2)))
 
     def set_bits(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = np.zeros(bits // 64, np.uint64)
         for batch in batches:
-            for at in _places(batch[name].to_numpy("int64").view("uint64"), bits, probes):
+            for at in _places(hashed(batch), bits, probes):
                 np.bitwise_or.at(words, at >> np.uint64(6), np.uint64(1) << (at & np.uint64(63)))
         used = np.flatnonzero(words)
         yield pd.DataFrame({"word": used, "mask": words[used].view("int64")})
 
-    merged = hashes.mapInPandas(set_bits, "word long, mask long").groupBy("word").agg(F.bit_or("mask").alias("mask")).toPandas()
+    merged = rows.mapInPandas(set_bits, "word long, mask long").groupBy("word").agg(F.bit_or("mask").alias("mask")).toPandas()
     words = np.zeros(bits // 64, np.uint64)
     words[merged["word"].to_numpy("int64")] = merged["mask"].to_numpy("int64").view("uint64")
     return Bloom(bits, probes, words)

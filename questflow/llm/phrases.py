@@ -121,21 +121,19 @@ def _held(filters: list[bloom.Bloom] | None, hashes: np.ndarray) -> np.ndarray:
     return held
 
 
-def _pair_hash(phrase: bytes, seed: int) -> int:
-    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in phrase.split(b" ")], np.uint64)
-    return int(hashes[0]) if len(hashes) == 1 else int(((hashes[:1] * _MIX) ^ (hashes[1:] + _MIX))[0])
+def _phrase_hash(phrase: bytes, seed: int) -> int:
+    first, *second = (np.uint64(xxhash.xxh64_intdigest(w, seed)) for w in phrase.split(b" "))
+    with np.errstate(over="ignore"):
+        return (first * _MIX) ^ (second[0] + _MIX) if second else first
 
 
 def _proposal_filter(phrases: DataFrame) -> bloom.Bloom:
     """A filter of the words and pairs in ``lang`` and ``phrase``."""
 
-    def hashed(batches):
-        for batch in batches:
-            seeds = [xxhash.xxh32_intdigest(lang.encode()) for lang in batch["lang"]]
-            hashes = np.array([_pair_hash(p, s) for p, s in zip(batch["phrase"], seeds)], np.uint64)
-            yield pd.DataFrame({"hash": hashes.view("int64")})
+    def hashed(batch: pd.DataFrame) -> np.ndarray:
+        return np.fromiter((_phrase_hash(p, xxhash.xxh32_intdigest(lang.encode())) for lang, p in zip(batch["lang"], batch["phrase"])), np.uint64, len(batch))
 
-    return bloom.build(phrases.select("lang", "phrase").mapInPandas(hashed, "hash long"), phrases.count(), 0.01, MOST_FILTER_BITS)
+    return bloom.build(phrases.select("lang", "phrase"), hashed, 0.01, MOST_FILTER_BITS)
 
 
 def _count(docs: DataFrame, proposals: list[bloom.Bloom] | None, earlier: list[bloom.Bloom]) -> DataFrame:
@@ -164,7 +162,6 @@ def _sample_phrases(docs: DataFrame) -> DataFrame:
     """Words and pairs of a sample of documents, drawn by a hash of the row."""
     share = min(SAMPLE_SHARE, SAMPLE_DOCUMENTS / max(docs.count(), 1))
     drawn = docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1_000_000)) < int(share * 1_000_000))
-
     return stored(_count(drawn, None, []).where((F.col("n") >= SAMPLE_COUNT) & (F.col("words") > 0)), "sample-phrases")
 
 

@@ -60,11 +60,7 @@ def _hashes(keys: list[str], level: int) -> np.ndarray:
 
 
 def _level(keys: DataFrame, number: int, rate: float) -> bloom.Bloom:
-    def hashed(batches):
-        for batch in batches:
-            yield pd.DataFrame({"hash": _hashes(batch["key"].tolist(), number).view("int64")})
-
-    return bloom.build(keys.mapInPandas(hashed, "hash long"), keys.count(), rate)
+    return bloom.build(keys, lambda batch: _hashes(batch["key"].tolist(), number), rate)
 
 
 def _taken(keys: DataFrame, level: bloom.Bloom, number: int) -> DataFrame:
