@@ -17,22 +17,33 @@ of ``max_files`` deliveries, then stops.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from questflow.functions.text import register_functions
 from questflow.operators import models
+from questflow.operators.joins import checked_small, union_all
+from questflow.plans.experiments import Arm
 from questflow.plans.feature_job import HAPPY_STATUS, SEGMENT_JOB, indicator
 from questflow.plans.training import MODEL_FEATURES, SCORE_KEEP
+from questflow.session import path_exists
 from questflow.sources.predictions import parse_prediction_lines
 from questflow.sources.user_records import parse_records, rejected_lines
 
 BATCH_COLUMN = "batch_id"
+# Columns carried from an event to its scores in a live experiment.
+EXPERIMENT_KEEP = ["event_id", "user_id", "snapshot_date", "cur_event_date"]
+EXPERIMENT_SCORES = (
+    "arm string, event_id long, user_id long, snapshot_date date, cur_event_date timestamp_ntz, predicted_class string, prediction_probability double"
+)
+# How long to wait for the last events of a query that has ended.
+LISTENER_SECONDS = 60
 USER_FEATURE_COLUMNS = ["line_id", "snapshot_date", "user_id", "name", "job", "status", "updated_at", "isHappy", "cleanName"]
 
 
@@ -47,6 +58,31 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name} failed") from query.exception()
 
 
+class LateRows(StreamingQueryListener):
+    """Adds up the rows that a query drops for coming after the watermark, over all its batches.
+
+    A query's own record of its progress keeps the latest batches only.
+    """
+
+    def __init__(self, name: str) -> None:
+        self.name, self.rows, self.ended, self._run_id = name, 0, threading.Event(), None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId == self._run_id:
+            self.rows += sum(state.numRowsDroppedByWatermark for state in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run_id:
+            self.ended.set()
+
+
 def _append(df: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
@@ -137,6 +173,60 @@ def run_scoring(
     _run(_append(scored, out, checkpoint, "scoring"))
 
 
+# ---- experiment scoring ------------------------------------------------------------------
+
+
+def run_experiment_scoring(
+    spark: SparkSession,
+    landing: str,
+    schema: StructType,
+    arms: list[Arm],
+    cohorts: DataFrame,
+    out: str,
+    checkpoint: str,
+    redelivery: str = "7 days",
+    max_files: int = 1,
+) -> None:
+    """From each arm's start day, score its cohort's landed feature rows with its saved model.
+
+    ``cohorts`` has ``arm`` and ``user_id``.  The stream keeps the events of the last days as state
+    and drops those delivered again.  Deliveries come in day order; an event that returns more than
+    ``redelivery`` after its day is older than the watermark, so it is dropped without state.  Each
+    micro-batch is scored once per arm into a folder of its own, which a replay after a stop replaces.
+    """
+    if not arms:
+        raise ValueError("no experiment arms given: pass at least one arm to score")
+    rows = landing_stream(spark, landing, schema, max_files).withColumn("_day", F.col("snapshot_date").cast("timestamp"))
+    fresh = rows.withWatermark("_day", redelivery).dropDuplicates(["event_id", "_day"]).drop("_day")
+    routes = []
+    for arm in arms:
+        ids = checked_small(cohorts.where(F.col("arm") == arm.name).select("user_id").distinct())
+        routes.append((arm, PipelineModel.load(arm.model_path), ids))
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        # Reading the batch asks the state for its events, so it is kept until all arms are done.
+        batch = batch.persist()
+        try:
+            parts = []
+            for arm, model, ids in routes:
+                own = batch.where(F.col("snapshot_date") >= F.lit(arm.starts_on)).join(ids, "user_id", "left_semi")
+                scored = models.score(model, own, MODEL_FEATURES, EXPERIMENT_KEEP)
+                parts.append(scored.select(F.lit(arm.name).alias("arm"), *EXPERIMENT_KEEP, models.PREDICTED_CLASS, models.PREDICTED_PROBABILITY))
+            union_all(parts).write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+        finally:
+            batch.unpersist()
+
+    stream = fresh.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint).outputMode("append")
+    _run(stream.queryName("experiment_scoring").trigger(availableNow=True).start())
+
+
+def read_experiment_scores(spark: SparkSession, out: str) -> DataFrame:
+    """All scores so far; none if no batch was written yet."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], EXPERIMENT_SCORES)
+    return spark.read.schema(EXPERIMENT_SCORES).parquet(out).select(*[c.split()[0] for c in EXPERIMENT_SCORES.split(", ")])
+
+
 # ---- confident audience ------------------------------------------------------------------
 
 
@@ -176,9 +266,15 @@ def run_daily_active_users(
     timed = valid.withColumns({"_t": utc, "event_day": F.to_date(at)}).withWatermark("_t", lateness)
     per_user = timed.groupBy(F.window("_t", "1 day").alias("_w"), "event_day", "user_id").agg(F.count(F.lit(1)).alias("n_rows"))
     # A window cuts days at midnight UTC, whatever the zone, so each (day, user) is in one window.
-    query = _updates(per_user.drop("_w"), updates, checkpoint, "daily_active_users")
-    _run(query)
-    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
+    late = LateRows("daily_active_users")
+    spark.streams.addListener(late)
+    try:
+        query = _updates(per_user.drop("_w"), updates, checkpoint, "daily_active_users")
+        _run(query)
+        late.ended.wait(LISTENER_SECONDS)
+    finally:
+        spark.streams.removeListener(late)
+    return late.rows
 
 
 def read_daily_active_users(spark: SparkSession, updates: str) -> DataFrame:

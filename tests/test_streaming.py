@@ -101,3 +101,57 @@ def test_scoring_stream_equals_batch_scoring(spark, odd_tables):
     want = training.run_scoring(table, path)
     assert got.count() == table.count()
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_live_experiment_equals_batch_scoring_of_distinct_events(spark, odd_tables):
+    from questflow.operators import models
+    from questflow.plans import experiments, training
+    from questflow.sources.cohorts import cohort_ids
+
+    table = spark.read.parquet(f"{odd_tables}/feature_rows.parquet")
+    arms = experiments.arms_from_table(spark.read.parquet(f"{odd_tables}/experiment_arms.parquet"), _scratch("models"))
+    small = [experiments.Arm(a.name, a.model_path, 5, 5, 1, a.starts_on) for a in arms]
+    first_day = table.agg(F.min("snapshot_date")).first()[0]
+    unborn = experiments.Arm("no past", _scratch("none"), starts_on=first_day)
+    live = experiments.train_arm_models(table, [*small, unborn], before_start=True)
+    assert live == small
+    cohorts = cohort_ids(spark.read.parquet(f"{odd_tables}/cohort_lines.parquet"))
+    out, ck = _scratch("scores"), _scratch("ck")
+
+    def run(landing):
+        jobs.run_experiment_scoring(spark, landing, table.schema, live, cohorts, out, ck, max_files=3)
+
+    days = sorted(r[0] for r in table.select("snapshot_date").distinct().collect())
+    landing = os.path.join(_scratch("in"), "landing")
+    _land(table, landing, days[:16], 0)
+    run(landing)
+    # The last days and an old one are delivered again, then the rest follows after a restart.
+    _land(table, landing, [days[2], *days[14:16]], 100)
+    run(landing)
+    _land(table, landing, days[16:], 200)
+    run(landing)
+
+    want = []
+    for arm in live:
+        own = table.where(F.col("snapshot_date") >= F.lit(arm.starts_on)).dropDuplicates(["event_id"])
+        own = own.join(cohorts.where(F.col("arm") == arm.name).select("user_id").distinct(), "user_id", "left_semi")
+        scored = training.run_scoring(own, arm.model_path, keep=jobs.EXPERIMENT_KEEP).drop(models.PREDICTION)
+        want += [(arm.name, *r) for r in scored.collect()]
+    got = [tuple(r) for r in jobs.read_experiment_scores(spark, out).collect()]
+    assert len(got) > 1000 and any(r[5] is None for r in got) == any(r[5] is None for r in want)
+    assert_same_rows(got, want)
+
+
+def test_late_rows_are_counted_over_all_batches(spark):
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        rows = [(i, f"2025-09-{d:02d}") for i, d in enumerate([20, 21, 1, 2, 22, 23, 24, 25, 26])]
+        table = spark.createDataFrame(rows, "user_id long, at string")
+        table = table.select("user_id", F.col("at").cast("timestamp_ntz").alias("cur_event_date"), F.col("user_id").alias("snapshot_date"))
+        landing = os.path.join(_scratch("in"), "landing")
+        _land(table, landing, range(len(rows)), 0)
+        late = jobs.run_daily_active_users(spark, landing, table.schema, _scratch("u"), _scratch("ck"))
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    assert late == 2
