@@ -9,9 +9,12 @@ possible remaining capacities finds that sequence in logarithmic time.
 from __future__ import annotations
 
 import base64
+import json
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -27,17 +30,34 @@ END_OF_DOCUMENT = 2
 PIECES_PER_TASK = 400_000
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The fast encoder overflows its stack on much longer runs of white space.
+_LONG_SPACE, _SPACES = 10_000, re.compile(r"\s(?<!\s\s)\s{9999}")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
 @cache
-def encoder(ranks_path: str):
-    """The byte-level BPE whose token ranks are in ``ranks_path``, once per Python process."""
+def encoder(ranks_path: str) -> Callable[[str], list[int]]:
+    """Token ids of a text by the byte-level BPE whose ranks are in ``ranks_path``, once per Python process.
+
+    The ids are those of the ``tokenizers`` file beside it, ``.json`` instead of ``.tiktoken``, which
+    names the special tokens.  It also encodes the few texts with very long runs of white space.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks_path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    path = Path(ranks_path).with_suffix(".json")
+    special = {token["content"]: token["id"] for token in json.loads(path.read_text("utf-8"))["added_tokens"]}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
+    fast, slow = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), Tokenizer.from_file(str(path))
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= _LONG_SPACE and _SPACES.search(text):
+            return slow.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -49,12 +69,13 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The pieces of every document, ``ids`` holding little-endian unsigned 32-bit token ids.
 
-    A null text counts as empty: one piece with the end token alone.  Special tokens written
-    in a text are ordinary text.  ``ranks_path`` must be readable on every worker.
+    A null text counts as empty: one piece with the end token alone.  A special token written
+    in a text gets its own id.  ``ranks_path``, and the ``.json`` file beside it, must be readable
+    on every worker.
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(ranks_path).encode_ordinary
+        encode = encoder(ranks_path)
         for batch in batches:
             rows = []
             for doc, body in zip(batch["doc_id"], batch["text"]):

@@ -28,8 +28,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences, with the CRC-32 of each piece's ids."""
-    placed = packing.packed_documents(read_table(spark, tables_dir, "documents"), tokenizer_ranks())
-    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_ranks())
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
