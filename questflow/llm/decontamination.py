@@ -1,9 +1,10 @@
 """Benchmark decontamination: shared word n-grams find the places, Smith-Waterman scores them.
 
-Every n-gram of a test item that the corpus holds is a seed; only of very frequent ones, the
-rarest of each few consecutive ones stands for the others.  A training document that holds a seed is aligned with the item around
-it.  The local alignment tolerates replaced, missing and added words, so edited copies score
-close to verbatim ones, while a shared turn of phrase stays far below.
+Every n-gram of a test item is a seed, however often the corpus holds it: in a large corpus most
+n-grams are frequent, and an edited copy may keep no rare one.  A training document that holds a
+seed is aligned with the item around it, unless it has too few of the item's words there to reach
+the least score.  The local alignment tolerates replaced, missing and added words, so edited copies
+score close to verbatim ones, while a shared turn of phrase stays far below.
 """
 
 from __future__ import annotations
@@ -20,14 +21,17 @@ from pyspark.sql import functions as F
 
 from questflow.llm.storage import stored
 
-SEED_WORDS = 4
-#: An n-gram that occurs more often in the corpus is a seed only if it is the rarest such one of ``SEED_EVERY``.
-FREQUENT, SEED_EVERY = 10_000, 3
+#: Words of a seed; a copy with every fourth word replaced keeps such runs.
+SEED_WORDS = 3
 #: Share of the item's best possible score that marks a document as contaminated.
 LEAST_SCORE = 0.5
+#: A match is also worth so many words in a row, or the whole item; documents aren't dropped for shorter items.
+LEAST_WORDS = 5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Test items that one pass over the corpus carries to every task.
 ITEMS_PER_PASS = 10_000
+#: Meetings of a document's n-grams with the items' that are held at a time.
+_MEETINGS = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = r"\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
@@ -88,32 +92,41 @@ def coded_documents(docs: DataFrame, vocabulary: dict[str, int], keys: dict[int,
     return rows.mapInPandas(code, "doc_id long, text_hash long, codes binary")
 
 
-def gram_counts(coded: DataFrame, keys: np.ndarray) -> dict[int, int]:
-    """How often each n-gram of the test items occurs in all texts."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [gram_keys(np.frombuffer(codes, np.int32)) for codes in batch["codes"]]
-            seen, n = np.unique(np.concatenate([grams[among(grams, keys)] for grams in found]), return_counts=True)
-            yield pd.DataFrame({"gram": seen.view(np.int64), "n": n})
-
-    counted = coded.select("codes").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {row["gram"] % (1 << 64): row["n"] for row in counted.collect()}
-
-
-def seeds(items: list[np.ndarray], counts: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
-    """The items and places of each seed: every n-gram that occurs, and the rarest few of the frequent ones."""
-    chosen: dict[int, set[tuple[int, int]]] = defaultdict(set)
-    for item, codes in enumerate(items):
-        own = gram_keys(codes).tolist()
-        n = [counts.get(gram, 0) for gram in own]
-        picked = {at for at in range(len(own)) if 0 < n[at] <= FREQUENT}
-        for k in range(max(1, len(own) - SEED_EVERY + 1)):
-            if frequent := [at for at in range(k, min(k + SEED_EVERY, len(own))) if n[at] > FREQUENT]:
-                picked.add(min(frequent, key=lambda at: (n[at], own[at], at)))
-        for at in picked:
-            chosen[own[at]].add((item, at))
-    return {gram: sorted(places) for gram, places in chosen.items()}
+class Seeds:
+    """The n-grams of the test items, sorted, with the item and place of each."""
+
+    def __init__(self, items: list[np.ndarray]) -> None:
+        self.lengths = np.array([len(item) for item in items], np.int64)
+        grams = [gram_keys(item) for item in items]
+        keys = np.concatenate(grams)
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
+        self.at = np.concatenate([np.arange(len(g)) for g in grams])[order]
+
+    def stretches(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``item, begin, stop`` of the parts of a document that may hold an item; overlapping ones are joined."""
+        grams = gram_keys(codes)
+        places = among(grams, self.keys)
+        first = np.searchsorted(self.keys, grams[places])
+        each = np.searchsorted(self.keys, grams[places], "right") - first
+        total = np.cumsum(each)
+        cuts = np.searchsorted(total, np.arange(_MEETINGS, total[-1], _MEETINGS)) if len(total) else []
+        for place, start, n in zip(*(np.split(x, cuts) for x in (places, first, each))):
+            seed = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+            item, begin = self.item[seed], np.repeat(place, n) - self.at[seed]
+            slack = self.lengths[item] // 4 + 2
+            stop = np.minimum(len(codes), begin + self.lengths[item] + slack)
+            last = None
+            for row in np.unique(np.stack([item, np.maximum(0, begin - slack), stop], axis=1), axis=0).tolist():
+                if last and last[0] == row[0] and last[2] >= row[1] and row[2] - last[1] <= 3 * self.lengths[row[0]] + 8:
+                    last[2] = max(last[2], row[2])
+                    continue
+                if last:
+                    yield tuple(last)
+                last = row
+            if last:
+                yield tuple(last)
 
 
 def align(passages: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,34 +150,20 @@ def align(passages: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
-def places(codes: np.ndarray, index: dict[int, list[tuple[int, int]]], sown: np.ndarray, lengths: list[int]) -> dict[int, list[tuple[int, int]]]:
-    """Stretches of a document, by item, that a seed says may hold the item; overlapping ones are joined."""
-    spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    keys = gram_keys(codes)
-    for at in among(keys, sown).tolist():
-        for item, own in index[int(keys[at])]:
-            slack = lengths[item] // 4 + 2
-            begin, stop = max(0, at - own - slack), min(len(codes), at - own + lengths[item] + slack)
-            if spans[item] and spans[item][-1][1] >= begin and stop - spans[item][-1][0] <= 3 * lengths[item] + 8:
-                begin, stop = min(begin, spans[item][-1][0]), max(stop, spans[item].pop()[1])
-            spans[item].append((begin, stop))
-    return spans
-
-
-def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE, least_words: int = 1) -> DataFrame:
     """``doc_id, item_id, score, start_word, end_word, text_hash``: test items found in documents.
 
     One row per document and item, with the best alignment; the score is its share of the
     item's own length, 1 for a verbatim copy.  The benchmark is taken in blocks of a bounded
     number of items, each held against every document.  Null and wordless texts match nothing,
-    items with a null id are left out, and of an id's several texts each counts.  Items of fewer
-    than ``SEED_WORDS`` words are found by all their words in a row, and never edited: one of a
-    single word is in every document that has the word.
+    items with a null id or fewer than ``least_words`` words are left out, and of an id's several
+    texts each counts.  Items of up to ``LEAST_WORDS`` words are found by all their words in a row,
+    never edited: one of a single word is in every document that has the word.
     """
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct().orderBy("item_id", "text")
     items = ((row["item_id"], words(row["text"])) for row in rows.toLocalIterator())
     found = docs.sparkSession.createDataFrame([], MATCH_SCHEMA)
-    while block := list(islice((x for x in items if x[1]), ITEMS_PER_PASS)):
+    while block := list(islice((x for x in items if len(x[1]) >= max(1, least_words)), ITEMS_PER_PASS)):
         found = found.union(_pass(docs, block, least_score))
     return found
 
@@ -177,12 +176,12 @@ def _pass(docs: DataFrame, numbered: list[tuple[int, list[str]]], least_score: f
     sizes = [min(n, SEED_WORDS) for n in lengths]
     keys = {size: np.unique(np.concatenate([gram_keys(item, size) for item, n in zip(items, sizes) if n == size])) for size in sorted(set(sizes))}
     coded = stored(coded_documents(docs, vocabulary, keys), "coded")
-    index = seeds(items, gram_counts(coded, keys[SEED_WORDS]) if SEED_WORDS in keys else {})
+    seeds = Seeds(items)
+    least = np.maximum(least_score, np.minimum(1, LEAST_WORDS / seeds.lengths))
     short: dict[tuple[int, int], list[int]] = defaultdict(list)
     for item, n in enumerate(lengths):
         if n < SEED_WORDS:
             short[n, int(gram_keys(items[item], n)[0])].append(item)
-    sown = np.array(sorted(index), dtype=np.uint64)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -190,23 +189,28 @@ def _pass(docs: DataFrame, numbered: list[tuple[int, list[str]]], least_score: f
             hits: dict[tuple[int, int], tuple[float, int, int]] = {}
             for row, data in enumerate(batch["codes"]):
                 codes = np.frombuffer(data, np.int32)
-                for item, spans in places(codes, index, sown, lengths).items():
-                    waiting[item] += [(row, begin, codes[begin:stop]) for begin, stop in spans]
+                for item, begin, stop in seeds.stretches(codes):
+                    waiting[item].append((row, begin, codes[begin:stop]))
                 for size in keys.keys() - {SEED_WORDS}:
                     grams = gram_keys(codes, size)
                     for at in among(grams, keys[size]).tolist():
                         for item in short[size, int(grams[at])]:
                             hits.setdefault((row, ids[item]), (1.0, at, at + size))
+            own = np.zeros(len(vocabulary) + 1, bool)
             for item, spans in waiting.items():
+                own[:] = False
+                own[items[item]] = True
                 for k in range(0, len(spans), 1024):
                     part = spans[k : k + 1024]
                     passages = np.full((len(part), max(len(p[2]) for p in part)), -1, dtype=np.int32)
                     for line, (_, _, codes) in enumerate(part):
                         passages[line, : len(codes)] = codes
-                    best, end = align(passages, items[item])
-                    for (row, begin, _), value, last in zip(part, best / (MATCH * lengths[item]), end):
+                    # Code -1, a word of no item, reads the last place, which is never true.
+                    enough = np.flatnonzero(own[passages].sum(axis=1) >= least[item] * lengths[item])
+                    best, end = align(passages[enough], items[item])
+                    for (row, begin, _), value, last in zip((part[k] for k in enough), best / (MATCH * lengths[item]), end):
                         stop = begin + int(last)
-                        if value >= least_score and value > hits.get((row, ids[item]), (0,))[0]:
+                        if value >= least[item] and value > hits.get((row, ids[item]), (0,))[0]:
                             hits[row, ids[item]] = (float(value), max(begin, stop - lengths[item]), stop)
             order = sorted(hits)
             out = batch.iloc[[row for row, _ in order]][["doc_id", "text_hash"]].reset_index(drop=True)
@@ -219,6 +223,6 @@ def _pass(docs: DataFrame, numbered: list[tuple[int, list[str]]], least_score: f
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a test item."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    """``docs`` without those that hold a test item of ``LEAST_WORDS`` words or more."""
+    found = contaminated(docs, benchmark, least_words=LEAST_WORDS).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
