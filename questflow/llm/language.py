@@ -26,6 +26,8 @@ LEAST_SEEN = 8
 #: Text bytes looked up at once.
 BLOCK = 1 << 20
 UNKNOWN = "und"
+#: Score from which a text's language stands against its label.
+SURE = 0.999
 _START = b"\n" * ORDER
 
 
@@ -38,7 +40,7 @@ def windows(data: np.ndarray) -> np.ndarray:
 def training_counts(docs: DataFrame, learn: Column, per_language: int = TRAINING_DOCUMENTS) -> DataFrame:
     """``lang, window, n``: counts of four-byte windows in a bounded sample of labelled texts.
 
-    Rows are drawn by a hash of the text until about ``per_language`` documents of each language
+    Rows are drawn by a hash of id and text until about ``per_language`` documents of each language
     are left.  Rows with a null text or language, or where ``learn`` isn't true, never take part.
     """
     rows = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -46,7 +48,7 @@ def training_counts(docs: DataFrame, learn: Column, per_language: int = TRAINING
     share = F.lit(0.0)
     for lang, n in sizes:
         share = F.when(F.col("lang") == lang, min(1.0, per_language / n)).otherwise(share)
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share * 1_000_000)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -196,14 +198,21 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that are null or have no letter; a null ``lang`` is filled in.
+    """``docs`` without the texts that are null or have no letter, with ``lang`` put right.
 
-    The missing languages are learned from the labelled rows.  Without any they stay null.
+    Every text is identified by trees learned from the labelled rows of the other half of all texts,
+    so that a wrong label doesn't confirm itself.  The result stands in for a missing ``lang``, and
+    for one that these trees know and contradict with a score of at least ``SURE``.  Where the other
+    half has no labelled rows, languages stay as they are.
     """
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
-    trees = learned_trees(docs, F.lit(True))
-    if not trees:
-        return lettered
-    # Labelled texts are hidden from the prediction, which would cost as much for them.
-    asked = lettered.withColumn("_unlabelled", F.when(F.col("lang").isNull(), F.col("text")))
-    return asked.withColumn("lang", F.coalesce("lang", identify(asked, trees, "_unlabelled")["lang"])).drop("_unlabelled")
+    parts = []
+    for own in range(2):
+        part, trees = lettered.where(half == own), learned_trees(docs, half != own)
+        if trees:
+            contradicted = F.col("lang").isin(trees.languages) & (F.col("_found.score") >= SURE)
+            lang = F.when(F.col("lang").isNull() | contradicted, F.col("_found.lang")).otherwise(F.col("lang"))
+            part = part.withColumn("_found", identify(part, trees)).withColumn("lang", lang).drop("_found")
+        parts.append(part)
+    return parts[0].union(parts[1])
