@@ -41,6 +41,8 @@ _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(ascii_uppercase.encode() + b"\t" + _PIECE_ENDS, ascii_lowercase.encode() + b" " + b"\n" * len(_PIECE_ENDS))
 # Words that are counted together before a task passes its counts on.
 _CHUNK_WORDS = 1 << 18
+# A language's first phrases are found in so many parts, then among the first of these, so no task ranks them all.
+_RANK_BUCKETS = (256, 16, 1)
 
 _COUNTS = "lang string, phrase binary, words int, proposed boolean, n long"
 _ARROW = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("words", pa.int32()), ("proposed", pa.bool_()), ("n", pa.int64())])
@@ -218,6 +220,8 @@ def collocations(docs: DataFrame, least: int = 10, contained: int = 50, top: int
     score = F.expr("cast(1000000 * cast(a as decimal(19, 0)) * cast(a as decimal(18, 0)) div (cast(l as decimal(19, 0)) * cast(r as decimal(18, 0))) as long)")
     scored = cuts.withColumn("score", score)
     lowest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    ranked = lowest
+    for buckets in _RANK_BUCKETS:
+        own = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(buckets))).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(own)).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
