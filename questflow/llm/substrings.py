@@ -1,11 +1,11 @@
 """Repeated-substring removal with suffix arrays.
 
 Every byte goes that lies in a 50-byte string which also starts in a document with a smaller id.
-Anchors keep the search to places that can repeat: of every 35 consecutive 16-byte strings the
-one with the smallest hash is an anchor, so any 50-byte string holds one, chosen by its own bytes
-alone, and all its copies hold the same.  Anchors seen in one document only are dropped.  The
-text around the others is dealt out by anchor, and each task finds equal 50-byte strings in a
-suffix array built by two-stage sorting: only suffixes smaller than their successors are sorted
+Anchors keep the search to places that can repeat: the anchor of a 50-byte string is the smallest
+hash of the 35 16-byte strings in it, so all its copies have the same.  Neighbouring strings
+mostly share theirs, and each such run of strings is one stretch of text.  Stretches whose anchor
+is seen in one document only are dropped.  The others are dealt out by anchor, and each task finds
+equal 50-byte strings in a suffix array built by two-stage sorting: only suffixes smaller than their successors are sorted
 directly, the rest are induced from them by bucket scans.
 """
 
@@ -23,8 +23,8 @@ from questflow.operators.joins import checked_small
 
 LENGTH = 50
 ANCHOR_BYTES = 16
-#: Context bytes that one suffix array covers, unless a single anchor has more.
-BLOCK_BYTES = 8 << 20
+#: Context bytes that one suffix array covers, unless a single anchor has more; small enough for a core's cache.
+BLOCK_BYTES = 1 << 18
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
@@ -44,20 +44,17 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of a byte string."""
+def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, stop and anchor of each run of 50-byte strings that have the same anchor."""
     if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 3
     x = eight_bytes(data)[: len(data) - 7]
     h = (x[:-8] * _MIX[0] ^ x[:-8] >> np.uint64(29)) + x[8:] * _MIX[1]
     h = (h ^ h >> np.uint64(32)) * _MIX[2]
     h ^= h >> np.uint64(29)
-    width = LENGTH - ANCHOR_BYTES + 1
-    lowest = _sliding(h, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    reach = _sliding(np.concatenate([edge, lowest, edge]), width, np.maximum)
-    at = np.flatnonzero(reach == h)
-    return at, h[at].view(np.int64)
+    lowest = _sliding(h, LENGTH - ANCHOR_BYTES + 1, np.minimum)
+    begin = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
+    return begin, np.append(begin[1:], len(lowest)) + LENGTH - 1, lowest[begin].view(np.int64)
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -126,23 +123,20 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for start in range(0, len(batch), 512):
             part = batch.iloc[start : start + 512]
             found = [anchors(np.frombuffer(text.encode("utf-8"), np.uint8)) for text in part["text"]]
-            own = np.repeat(np.arange(len(part)), [len(at) for at, _ in found])
-            at, anchor = (np.concatenate([pair[k] for pair in found]) for k in (0, 1))
-            yield pd.DataFrame({"anchor": anchor, "id": part["id"].to_numpy()[own], "text_hash": part["text_hash"].to_numpy()[own], "at": at})
+            own = np.repeat(np.arange(len(part)), [len(begin) for begin, _, _ in found])
+            begin, stop, anchor = (np.concatenate(column) for column in zip(*found))
+            yield pd.DataFrame({"anchor": anchor, "id": part["id"].to_numpy()[own], "text_hash": part["text_hash"].to_numpy()[own], "begin": begin, "stop": stop})
 
 
 def _context_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Bytes around each shared anchor; one that a smaller id in the batch has too is settled here."""
+    """Bytes of each stretch with a shared anchor; one that a smaller id in the batch has too is settled here."""
     for batch in batches:
         rows = []
-        for doc, key, text, shared, places in zip(*(batch[c] for c in ("id", "text_hash", "text", "anchor", "at"))):
+        for doc, key, text, *shared in zip(*(batch[c] for c in ("id", "text_hash", "text", "anchor", "begin", "stop"))):
             data = text.encode("utf-8")
-            for anchor, at in zip(shared.tolist(), places.tolist()):
-                begin = max(0, at + ANCHOR_BYTES - LENGTH)
-                rows.append((anchor, doc, key, begin, data[begin : at + LENGTH]))
-        out = pd.DataFrame(rows, columns=["anchor", "id", "text_hash", "begin", "context"])
+            rows.extend((anchor, doc, key, begin, stop, data[begin:stop]) for anchor, begin, stop in zip(*(column.tolist() for column in shared)))
+        out = pd.DataFrame(rows, columns=["anchor", "id", "text_hash", "begin", "stop", "context"])
         settled = out["id"] > out.assign(key=list(map(hash, out["context"]))).groupby(["anchor", "key"])["id"].transform("min")
-        out["stop"] = out["begin"] + out["context"].str.len()
         yield out.assign(context=out["context"].where(~settled, None))
 
 
@@ -193,11 +187,11 @@ def _repeats_in(rows: pd.DataFrame) -> pd.DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``id, text_hash, begin, stop``: stretches of ``texts`` (``id, text_hash, text``) that repeat a smaller id."""
     texts = texts.where(F.octet_length("text") >= LENGTH)
-    places = texts.mapInPandas(_anchor_rows, "anchor long, id long, text_hash long, at int")
+    places = texts.mapInPandas(_anchor_rows, "anchor long, id long, text_hash long, begin int, stop int")
     shared = stored(places.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor"), "anchors")
-    by_text = places.join(shared, "anchor", "left_semi").groupBy("id", "text_hash").agg(F.collect_set(F.struct("anchor", "at")).alias("shared"))
+    by_text = places.join(shared, "anchor", "left_semi").groupBy("id", "text_hash").agg(F.collect_set(F.struct("anchor", "begin", "stop")).alias("shared"))
     by_text = stored(by_text, "places")
-    around = texts.join(by_text, ["id", "text_hash"]).select("id", "text_hash", "text", "shared.anchor", "shared.at")
+    around = texts.join(by_text, ["id", "text_hash"]).select("id", "text_hash", "text", "shared.anchor", "shared.begin", "shared.stop")
     contexts = stored(around.mapInPandas(_context_rows, "anchor long, id long, text_hash long, begin int, stop int, context binary"), "contexts")
     spans = "id long, text_hash long, begin int, stop int"
     unsettled = contexts.where("context is not null").repartition("anchor").sortWithinPartitions("anchor")
