@@ -28,6 +28,8 @@ REVISIT_BYTES = 100
 #: Payload bytes of one archive file, which a reading task holds compressed.
 FILE_BYTES = 64 << 20
 RECORD_END = "\r\n\r\n"
+#: The WARC standard's name for revisits that are found by their payload digest.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK_SCHEMA = "page_id long, record_type string, refers_to long, chunk int, payload binary, payload_bytes long, payload_digest string, last boolean"
 
 
@@ -55,7 +57,7 @@ def _header(kind: str, page_id, url: str | None, length: int, more: dict) -> str
 def _records(page_id, url: str | None, html: str, digest: str, size: int, refers_to) -> Iterator[str]:
     """The page's WARC records, without the separators that follow them."""
     if not pd.isna(refers_to):
-        yield _header("revisit", page_id, url, 0, {"WARC-Refers-To": f"<urn:page:{int(refers_to)}>", "WARC-Payload-Digest": f"sha256:{digest}", "Payload-Length": size})
+        yield _header("revisit", page_id, url, 0, {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:page:{int(refers_to)}>", "WARC-Payload-Digest": f"sha256:{digest}", "Payload-Length": size})
         return
     so_far, done = hashlib.sha256(), 0
     for chunk, start in enumerate(range(0, max(len(html), 1), CHUNK_CHARACTERS)):
@@ -64,6 +66,9 @@ def _records(page_id, url: str | None, html: str, digest: str, size: int, refers
         so_far.update(data)
         done += len(data)
         more = {"WARC-Segment-Number": chunk + 1, "Digest-So-Far": f"sha256:{so_far.hexdigest()}"}
+        if chunk:
+            page = "" if pd.isna(page_id) else int(page_id)
+            more |= {"WARC-Record-ID": f"<urn:page:{page}:segment:{chunk + 1}>", "WARC-Segment-Origin-ID": f"<urn:page:{page}>"}
         if start + CHUNK_CHARACTERS >= len(html):
             more |= {"WARC-Segment-Total-Length": done}
         yield _header("continuation" if chunk else "response", page_id, url, len(data), more) + text
@@ -131,7 +136,7 @@ def read_archive(spark: SparkSession, path: str, payload: bool = True) -> DataFr
             for blob in batch["content"]:
                 rows, so_far, done, held = [], hashlib.sha256(), 0, 0
                 for fields, data in _parsed(blob):
-                    page = _number(fields["WARC-Record-ID"])
+                    page = _number(fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]))
                     if fields["WARC-Type"] == "revisit":
                         digest = fields["WARC-Payload-Digest"].partition(":")[2]
                         rows.append((page, "revisit", _number(fields["WARC-Refers-To"]), 0, None, int(fields["Payload-Length"]), digest, True))

@@ -73,6 +73,14 @@ def test_warc_round_trip(spark, pages, tmp_path):
     assert found == Counter((i, len(d), hashlib.sha256(d).hexdigest(), "revisit" if i in refers else "response", refers.get(i)) for i, d in data)
 
 
+def test_segments_and_revisits_name_the_records_they_belong_to():
+    first, second = warc._records(5, None, "x" * (warc.CHUNK_CHARACTERS + 1), "", 0, None)
+    assert "WARC-Record-ID: <urn:page:5>\r\n" in first and "WARC-Segment-Origin-ID" not in first
+    assert "WARC-Record-ID: <urn:page:5:segment:2>\r\nWARC-" in second and "WARC-Segment-Origin-ID: <urn:page:5>\r\n" in second
+    (revisit,) = warc._records(6, None, None, "ab", 200, 5)
+    assert f"WARC-Profile: {warc.REVISIT_PROFILE}\r\n" in revisit and "WARC-Refers-To: <urn:page:5>\r\n" in revisit
+
+
 def test_empty_archive(spark, pages, tmp_path):
     warc.write_archive(pages[1].limit(0), str(tmp_path / "warc"))
     assert warc.records(warc.read_archive(spark, str(tmp_path / "warc"))).count() == 0
