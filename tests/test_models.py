@@ -26,6 +26,21 @@ def test_category_maps_put_zero_first(spark):
     assert sorted((f, v, i) for f, v, i in maps) == [("small", 0.0, 0), ("small", 1.0, 1), ("small", 2.0, 2), ("small", 3.0, 3)]
 
 
+def test_forests_read_their_rows_in_bounded_parts(spark, sf001, monkeypatch):
+    matrix = spark.read.parquet(f"{sf001}/feature_rows.parquet").coalesce(1)
+    assert models.spread(matrix, 20).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "TASK_BYTES", 300_000)
+    parts = models.spread(matrix, 20).rdd.glom().map(len).collect()
+    assert sum(parts) == matrix.count()
+    assert max(parts) * (models.ROW_BYTES + 20 * models.ROW_TREE_BYTES) <= 1.1 * models.TASK_BYTES
+
+    # The rows that a fit gets are spread by its own number of trees.
+    asked, spread = [], models.spread
+    monkeypatch.setattr(models, "spread", lambda rows, trees: asked.append(trees) or spread(rows, trees))
+    training.fit_forest(matrix, num_trees=3, max_depth=2, seed=1)
+    assert asked == [3]
+
+
 def test_depth_limit_is_enforced():
     try:
         models.check_depth(50)
