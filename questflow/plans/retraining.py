@@ -68,7 +68,7 @@ def retrain_weekly(
         past = rows.where((F.col("week_start") < F.lit(week)) & F.col(LABEL).isNotNull())
         indexer = models.fit_label_indexer(past, LABEL)
         pipeline = models.build_pipeline(features, indexer, LABEL, MAX_CATEGORIES, num_trees=num_trees, max_depth=max_depth, seed=seed)
-        pipeline.fit(past).write().save(model_path(models_root, week))
+        pipeline.fit(models.spread(past, num_trees)).write().save(model_path(models_root, week))
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         list(pool.map(train, [w[0] for w in weeks]))
