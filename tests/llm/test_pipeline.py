@@ -37,3 +37,15 @@ def test_each_stage_takes_out_what_it_should(spark, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = kept | {70: partly[70].split("\n")[1]}
     assert {i: tokenizer.decode(ids[:-1]) for i, ids in found.items()} == expected
+
+
+def test_repeats_in_large_buckets_of_lines_are_taken_out(spark, monkeypatch):
+    """Made-up texts of one template, each with a copy that ends differently; no bucket is split."""
+    monkeypatch.setattr(corpus_pipeline.lines, "SPLIT_LEVELS", 0)
+    draw = random.Random(21)
+    stem, rows = "".join(draw.choices("abcdefghij", k=90)), []
+    for k in range(0, 1000, 2):
+        tail = "".join(draw.choices("klmnopqrst", k=30))
+        rows += [(k, stem + tail, "en", "web", 120), (k + 1, stem + tail[:-5] + "".join(draw.choices("uvwxyz", k=5)), "en", "web", 120)]
+    kept = corpus_pipeline.distinct_lines(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 1000, 2))
