@@ -17,6 +17,7 @@ of ``max_files`` deliveries, then stops.
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable
 
@@ -44,6 +45,8 @@ EXPERIMENT_SCORES = (
 )
 # How long to wait for the last events of a query that has ended.
 LISTENER_SECONDS = 60
+# Rows that one task scores in a live experiment, if there are enough for all cores.
+SCORED_ROWS = 100_000
 USER_FEATURE_COLUMNS = ["line_id", "snapshot_date", "user_id", "name", "job", "status", "updated_at", "isHappy", "cleanName"]
 
 
@@ -207,9 +210,11 @@ def run_experiment_scoring(
         # Reading the batch asks the state for its events, so it is kept until all arms are done.
         batch = batch.persist()
         try:
-            parts = []
+            # Every task loads the models anew, which takes longer than scoring the few rows of one state partition.
+            tasks = max(spark.sparkContext.defaultParallelism, math.ceil(batch.count() / SCORED_ROWS))
+            rows, parts = batch.coalesce(tasks), []
             for arm, model, ids in routes:
-                own = batch.where(F.col("snapshot_date") >= F.lit(arm.starts_on)).join(ids, "user_id", "left_semi")
+                own = rows.where(F.col("snapshot_date") >= F.lit(arm.starts_on)).join(ids, "user_id", "left_semi")
                 scored = models.score(model, own, MODEL_FEATURES, EXPERIMENT_KEEP)
                 parts.append(scored.select(F.lit(arm.name).alias("arm"), *EXPERIMENT_KEEP, models.PREDICTED_CLASS, models.PREDICTED_PROBABILITY))
             union_all(parts).write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")

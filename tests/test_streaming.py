@@ -142,6 +142,27 @@ def test_live_experiment_equals_batch_scoring_of_distinct_events(spark, odd_tabl
     assert_same_rows(got, want)
 
 
+def test_live_experiment_scores_a_small_batch_in_few_tasks(spark, odd_tables):
+    from questflow.plans import experiments
+
+    table = spark.read.parquet(f"{odd_tables}/feature_rows.parquet")
+    last_day = table.agg(F.max("snapshot_date")).first()[0]
+    arm = experiments.Arm("arm_a", _scratch("model"), 2, 2, 1, last_day)
+    assert experiments.train_arm_models(table, [arm], before_start=True) == [arm]
+    everyone = table.select(F.lit("arm_a").alias("arm"), "user_id")
+    landing, out = os.path.join(_scratch("in"), "landing"), _scratch("scores")
+    _land(table, landing, [last_day], 0)
+    cores, kept = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(4 * cores))
+    try:
+        jobs.run_experiment_scoring(spark, landing, table.schema, [arm], everyone, out, _scratch("ck"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+    assert jobs.read_experiment_scores(spark, out).count() > 4 * cores
+    # Each task with rows writes one file.
+    assert len(spark.read.parquet(f"{out}/{jobs.BATCH_COLUMN}=0").inputFiles()) <= cores
+
+
 def test_late_rows_are_counted_over_all_batches(spark):
     kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
