@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from questflow.operators import ensembles
+from questflow.operators import ensembles, models
 
 
 def test_each_round_takes_its_share_of_the_residual(spark):
@@ -20,6 +20,16 @@ def test_forests_vote_with_summed_probabilities(spark):
     assert voted.where("predicted != kind").count() == 0
 
 
+def test_forests_get_their_rows_in_parts_that_fit_a_task(spark, monkeypatch):
+    rows = spark.range(200).select((F.col("id") % 2).cast("double").alias("x"), F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("kind")).coalesce(1)
+    parts, fit = [], ensembles.Pipeline.fit
+    monkeypatch.setattr(models, "TASK_BYTES", 10_000)
+    monkeypatch.setattr(ensembles.Pipeline, "fit", lambda pipeline, train: parts.append(train.rdd.getNumPartitions()) or fit(pipeline, train))
+    ensembles.fit_forest(rows, ["x"], "kind", num_trees=3, max_depth=2)
+    ensembles.fit_members(rows, ["x"], "kind", [1, 2], num_trees=3, max_depth=2)
+    assert len(parts) == 3 and min(parts) >= 200 * (models.ROW_BYTES + 3 * models.ROW_TREE_BYTES) / models.TASK_BYTES
+
+
 def test_feature_job_always_writes_rejected_lines(spark, sf001, tmp_path):
     from questflow.plans import feature_job, inputs
     from questflow.session import read_table
